@@ -134,3 +134,55 @@ def as_topology(values: Sequence[int]) -> tuple[int, ...]:
     topo = tuple(int(v) for v in values)
     kernel.check_topology(topo)
     return topo
+
+
+def load_registry_networks(spark: SparkSession, models: DataFrame) -> dict[int, Network]:
+    """Every fitting network of a registry frame, keyed by model_id, checked against the size limit.
+
+    The registry is a table of saved models (a few per name), so its total size
+    is bounded by the limit on what executors receive.
+    """
+    from sigmanet.functions import layout as Y
+
+    nets: dict[int, Network] = {}
+    total = 0
+    for row in models.where(Y.fits()).select("model_id", "topology", "weights").toLocalIterator():
+        net = Network(tuple(row["topology"]), np.asarray(row["weights"], dtype=np.float64))
+        total += net.weights.size
+        if total > MAX_PARAMETERS:
+            raise ValueError(f"the fitting networks hold more than {MAX_PARAMETERS} parameters")
+        nets[int(row["model_id"])] = net
+    return nets
+
+
+def _routed_udf(bc):
+    def run(model_id: pa.Array, features: pa.Array) -> pa.Array:
+        nets = bc.value
+        ids = model_id.to_numpy(zero_copy_only=False)
+        feats = features.combine_chunks() if isinstance(features, pa.ChunkedArray) else features
+        valid = feats.is_valid().to_numpy(zero_copy_only=False)
+        outputs: list[np.ndarray | None] = [None] * len(ids)
+        for mid in set(ids[valid].tolist()):
+            topology, weights = nets[int(mid)]
+            rows = np.nonzero(valid & (ids == mid))[0]
+            x, _ = kernel.list_to_matrix(feats.take(pa.array(rows)), topology[0], "feature vector")
+            out = kernel.forward(x, kernel.unpack(weights, topology))
+            for r, o in zip(rows, out):
+                outputs[r] = o
+        return pa.array([None if o is None else o.tolist() for o in outputs], type=pa.list_(pa.float64()))
+
+    return F.arrow_udf(run, _ARRAY)
+
+
+def routed_output(spark: SparkSession, nets: dict[int, Network], model_id: str | Column,
+                  features: str | Column) -> Column:
+    """Output of the network each row names; a null feature vector gives null.
+
+    Rows of one batch are grouped by model and each group runs through its
+    network in one matrix product per layer.  Callers pass null features for
+    rows that must not be scored (unknown model, bad input).
+    """
+    bc = spark.sparkContext.broadcast({k: (v.topology, v.weights) for k, v in nets.items()})
+    m = F.col(model_id) if isinstance(model_id, str) else model_id
+    f = F.col(features) if isinstance(features, str) else features
+    return _routed_udf(bc)(m, f)
