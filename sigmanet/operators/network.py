@@ -186,3 +186,27 @@ def routed_output(spark: SparkSession, nets: dict[int, Network], model_id: str |
     m = F.col(model_id) if isinstance(model_id, str) else model_id
     f = F.col(features) if isinstance(features, str) else features
     return _routed_udf(bc)(m, f)
+
+
+def _hidden_udf(bc, topology: tuple[int, ...]):
+    n_in = topology[0]
+
+    def run(features: pa.Array) -> pa.Array:
+        layers = kernel.unpack(bc.value, topology)
+        x, valid = kernel.list_to_matrix(features, n_in, "feature vector")
+        parts = []
+        a = x
+        for m, b in layers[:-1]:
+            a = kernel.sigmoid(a @ m + b)
+            parts.append(a)
+        out = np.concatenate(parts, axis=1) if parts else np.zeros((x.shape[0], 0))
+        return kernel.matrix_to_list(out, valid)
+
+    return F.arrow_udf(run, _ARRAY)
+
+
+def hidden_column(spark: SparkSession, net: Network, features: str | Column) -> Column:
+    """All hidden layers' values (layers 1..L-1) of each row, concatenated in layer order."""
+    col = F.col(features) if isinstance(features, str) else features
+    bc = spark.sparkContext.broadcast(net.weights)
+    return _hidden_udf(bc, net.topology)(col)

@@ -291,3 +291,65 @@ def compare_saved_models(spark: SparkSession, tables_dir: str, batch: int = 8) -
     for p in parts[1:]:
         result = result.unionByName(p)
     return result.join(usable, "model_id").select("model_id", "name", "version", "n", "mse", "accuracy")
+
+
+def hidden_activation_stats(spark: SparkSession, tables_dir: str, model_id: int = 507,
+                            low: float = 0.01, high: float = 0.99) -> DataFrame:
+    """Per hidden layer and node over all examples: count, mean, population stddev, saturated share.
+
+    One Arrow pass computes every hidden layer; ``posexplode`` fans the values
+    out inside the task and the partial aggregation folds them to one row per
+    node before the shuffle.
+    """
+    from sigmanet.operators.network import hidden_column
+
+    net = digit_network(spark, tables_dir, model_id)
+    layer_of = [layer for layer in range(1, net.depth) for _ in range(net.topology[layer])]
+    node_of = [node for layer in range(1, net.depth) for node in range(net.topology[layer])]
+    if not layer_of:
+        return spark.createDataFrame([], "layer int, node int, n bigint, mean double, stddev double, saturated double")
+    ex = examples(spark, tables_dir).select(hidden_column(spark, net, "features").alias("h"))
+    vals = ex.select(F.posexplode("h").alias("i", "v"))
+    layers = F.array(*[F.lit(x) for x in layer_of])
+    nodes = F.array(*[F.lit(x) for x in node_of])
+    agg = vals.groupBy("i").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.stddev_pop("v").alias("stddev"),
+        F.avg(((F.col("v") < low) | (F.col("v") > high)).cast("double")).alias("saturated"),
+    )
+    return agg.select(
+        F.element_at(layers, F.col("i") + 1).cast("int").alias("layer"),
+        F.element_at(nodes, F.col("i") + 1).cast("int").alias("node"),
+        "n", "mean", "stddev", "saturated",
+    )
+
+
+AUTOENCODER_MODEL = 505
+
+
+def reconstruction_scores(spark: SparkSession, tables_dir: str, model_id: int = AUTOENCODER_MODEL) -> DataFrame:
+    """Every example with the autoencoder's summed and mean squared rebuilding error."""
+    net = digit_network(spark, tables_dir, model_id)
+    if net.n_outputs != net.n_inputs:
+        raise ValueError(f"model {model_id} does not rebuild its input ({net.n_inputs} in, {net.n_outputs} out)")
+    ex = examples(spark, tables_dir)
+    out = ex.select("line_id", "split", "label", "writer_id", "features",
+                    activation_column(spark, net, "features").alias("output"))
+    return out.select(
+        "line_id", "split", "label", "writer_id",
+        V.squared_error("output", "features").alias("recon_sse"),
+    ).withColumn("recon_mse", F.col("recon_sse") / F.lit(float(net.n_inputs)))
+
+
+def reconstruction_anomalies_top_k(spark: SparkSession, tables_dir: str, model_id: int = AUTOENCODER_MODEL,
+                                   k: int = 50) -> DataFrame:
+    """The k examples the autoencoder rebuilds worst (ties to the smaller line_id), ranked."""
+    err = reconstruction_scores(spark, tables_dir, model_id)
+    order = [F.col("recon_sse").desc(), F.col("line_id").asc()]
+    top = err.select("line_id", "split", "label", "writer_id", "recon_sse").orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return top.select(rank.alias("rank"), "line_id", "split", "label", "writer_id", "recon_sse")
+
+
+def reconstruction_error(spark: SparkSession, tables_dir: str, model_id: int = AUTOENCODER_MODEL) -> DataFrame:
+    """How far the autoencoder's output lies from each example's own image: (line_id, split, recon_sse, recon_mse)."""
+    return reconstruction_scores(spark, tables_dir, model_id).select("line_id", "split", "recon_sse", "recon_mse")

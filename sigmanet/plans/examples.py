@@ -164,3 +164,15 @@ def one_hot_target(spark: SparkSession, tables_dir: str, classes: int = L.NUM_CL
         .select("line_id", L.label_of().alias("label"))
         .withColumn("target", L.one_hot("label", classes))
     )
+
+
+def assemble_example(spark: SparkSession, tables_dir: str, width: int = L.IMAGE_WIDTH) -> DataFrame:
+    """Pack features and target into one vector, and split it back at the input width."""
+    from sigmanet.functions import vectors as V
+
+    ex = examples(spark, tables_dir).select("line_id", V.pack("features", "target").alias("packed"))
+    return ex.select(
+        "line_id", "packed",
+        V.unpack_features("packed", width).alias("features_back"),
+        V.unpack_target("packed", width).alias("target_back"),
+    )

@@ -109,3 +109,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema."""
     schema = SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+
+
+def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Read ``<source_dir>/<name>.parquet`` (a file, or a folder that files land in) as a stream.
+
+    New files are picked up as they land, oldest first; ``files_per_trigger``
+    bounds how many one micro-batch takes.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("basePath", source_dir)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
+    return reader.parquet(os.path.join(source_dir, f"{name}.parquet*"))
