@@ -133,11 +133,16 @@ def dedupe_relanded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def scan_labeled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed line as text tokens: trailing tabs removed, split at every tab."""
-    lines = read_table(spark, tables_dir, "digit_lines").select("line_id", "value")
-    tokens = L.split_tabs(L.strip_trailing_tabs("value"))
-    return lines.select("line_id", tokens.alias("tokens")).withColumn("n_tokens", F.size("tokens"))
+def scan_labeled_lines(spark: SparkSession, tables_dir: str, min_splits: int = 24) -> DataFrame:
+    """Every landed line as text tokens: trailing tabs removed, split at every tab.
+
+    Reads with at least ``min_splits`` input partitions (see
+    ``sources.text.at_least_partitions``).
+    """
+    from sigmanet.sources.text import at_least_partitions, tokens
+
+    lines = at_least_partitions(read_table(spark, tables_dir, "digit_lines").select("line_id", "value"), min_splits)
+    return lines.select("line_id", tokens().alias("tokens")).withColumn("n_tokens", F.size("tokens"))
 
 
 def _valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,3 +181,85 @@ def assemble_example(spark: SparkSession, tables_dir: str, width: int = L.IMAGE_
         V.unpack_features("packed", width).alias("features_back"),
         V.unpack_target("packed", width).alias("target_back"),
     )
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, over the tables
+# registered as views under their own names.  The pieces below are shared:
+# KEPT_LINES_CTES defines `checked` (first landings with their reason) and
+# EXAMPLES_CTES adds `examples` (typed valid lines).
+LINE_CHECK_SQL = r"""
+    CASE
+      WHEN stripped = '' THEN 'blank'
+      WHEN len(fields) <> 785 THEN 'width'
+      WHEN NOT list_bool_and(list_transform(fields[1:784], lambda t:
+             coalesce(regexp_full_match(trim(t, ' '), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                      AND isfinite(TRY_CAST(trim(t, ' ') AS DOUBLE)), false))) THEN 'pixel'
+      WHEN NOT regexp_full_match(trim(fields[785], ' '), '[0-9]') THEN 'label'
+    END"""
+
+KEPT_LINES_CTES = r"""
+landed AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file, line_no ORDER BY landed_at, line_id) AS landing
+  FROM digit_lines
+),
+fielded AS (
+  SELECT *, string_split(regexp_replace(value, '[\t \r]+$', ''), chr(9)) AS fields,
+         regexp_replace(value, '[\t \r]+$', '') AS stripped
+  FROM landed WHERE landing = 1
+),
+checked AS (SELECT *, """ + LINE_CHECK_SQL + r""" AS reason FROM fielded)"""
+
+EXAMPLES_CTES = KEPT_LINES_CTES + r""",
+examples AS (
+  SELECT line_id, split, writer_id, captured_at,
+         list_transform(fields[1:784], lambda t: CAST(trim(t, ' ') AS DOUBLE) / 255.0) AS features,
+         CAST(trim(fields[785], ' ') AS INTEGER) AS label,
+         list_transform(range(10), lambda k:
+           CASE WHEN k = CAST(trim(fields[785], ' ') AS INTEGER) THEN 1.0 ELSE 0.0 END::DOUBLE) AS target
+  FROM checked WHERE reason IS NULL
+)"""
+
+INGEST_DIGIT_LINES_SQL = "WITH " + EXAMPLES_CTES + "\nSELECT * FROM examples"
+
+VALID_LINES_CTES = r"""
+fielded AS (
+  SELECT *, string_split(regexp_replace(value, '[\t \r]+$', ''), chr(9)) AS fields,
+         regexp_replace(value, '[\t \r]+$', '') AS stripped
+  FROM digit_lines
+),
+checked AS (SELECT *, """ + LINE_CHECK_SQL + r""" AS reason FROM fielded),
+valid AS (SELECT * FROM checked WHERE reason IS NULL)"""
+
+VALIDATE_DIGIT_LINES_SQL = "WITH " + VALID_LINES_CTES + """
+SELECT line_id, reason IS NULL AS valid, reason FROM checked"""
+
+DEDUPE_RELANDED_LINES_SQL = """
+SELECT source_file, line_no,
+       arg_min(line_id, (landed_at, line_id)) AS kept_line_id,
+       count(*) AS landings, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       count(DISTINCT value) > 1 AS value_conflict
+FROM digit_lines GROUP BY source_file, line_no"""
+
+SCAN_LABELED_LINES_SQL = r"""
+SELECT line_id, string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS tokens,
+       len(string_split(regexp_replace(value, '\t+$', ''), chr(9)))::INTEGER AS n_tokens
+FROM digit_lines"""
+
+SPLIT_FEATURES_LABEL_SQL = "WITH " + VALID_LINES_CTES + """
+SELECT line_id, list_transform(fields[1:784], lambda t: CAST(trim(t, ' ') AS DOUBLE)) AS raw,
+       CAST(trim(fields[785], ' ') AS INTEGER) AS label
+FROM valid"""
+
+SCALE_FEATURES_SQL = "WITH " + VALID_LINES_CTES + """
+SELECT line_id, list_transform(fields[1:784], lambda t: CAST(trim(t, ' ') AS DOUBLE) / 255.0) AS features
+FROM valid"""
+
+ONE_HOT_TARGET_SQL = "WITH " + VALID_LINES_CTES + """
+SELECT line_id, CAST(trim(fields[785], ' ') AS INTEGER) AS label,
+       list_transform(range(10), lambda k:
+         CASE WHEN k = CAST(trim(fields[785], ' ') AS INTEGER) THEN 1.0 ELSE 0.0 END::DOUBLE) AS target
+FROM valid"""
+
+ASSEMBLE_EXAMPLE_SQL = "WITH " + EXAMPLES_CTES + """
+SELECT line_id, list_concat(features, target) AS packed, features AS features_back, target AS target_back
+FROM examples"""
