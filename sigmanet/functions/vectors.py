@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,11 +65,30 @@ def unpack_target(packed: str | Column, width: int) -> Column:
     return F.slice(p, width + 1, F.size(p) - width)
 
 
+def _scatter(size: pa.Array, indices: pa.Array, values: pa.Array) -> pa.Array:
+    """Dense rows of ``size`` zeros with ``values`` placed at ``indices``; null where indices is null."""
+    valid = indices.is_valid().to_numpy(zero_copy_only=False)
+    widths = np.where(valid, np.nan_to_num(size.to_numpy(zero_copy_only=False).astype(float)), 0).astype(np.int64)
+    offsets = np.zeros(len(widths) + 1, dtype=np.int64)
+    np.cumsum(widths, out=offsets[1:])
+    flat = np.zeros(int(offsets[-1]), dtype=np.float64)
+    counts = pc.list_value_length(indices).fill_null(0).to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(len(widths)), counts)
+    idx = np.asarray(indices.flatten().to_numpy(zero_copy_only=False), dtype=np.int64)
+    val = np.asarray(values.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
+    flat[offsets[rows] + idx] = val
+    mask = None if valid.all() else pa.array(~valid)
+    return pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(flat), mask=mask).cast(pa.list_(pa.float64()))
+
+
 def densify(size: str | Column, indices: str | Column, values: str | Column) -> Column:
     """Dense vector of ``size`` entries from a sparse (indices, values) payload.
 
-    Null when the payload is null, its two arrays differ in length, or an
-    index lies outside ``0..size-1``.  Values are copied as given.
+    Null when the payload is null, its two arrays differ in length, an index
+    lies outside ``0..size-1`` or appears twice.  Values are copied as given.
+    The checks are JVM expressions; the scatter itself is one vectorised
+    NumPy assignment per Arrow batch (linear in size plus entries), where a
+    map lookup per position would cost size times entries.
     """
     n, idx, val = _col(size), _col(indices), _col(values)
     bad = (
@@ -75,11 +97,7 @@ def densify(size: str | Column, indices: str | Column, values: str | Column) ->
         | n.isNull()
         | (F.size(idx) != F.size(val))
         | F.exists(idx, lambda i: i.isNull() | (i < 0) | (i >= n))
+        | (F.size(F.array_distinct(idx)) != F.size(idx))
     )
-    lookup = F.map_from_arrays(idx, val)
-    dense = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)),
-    )
-    dense = F.when(n <= 0, F.array().cast("array<double>")).otherwise(dense)
-    return F.when(bad, F.lit(None).cast("array<double>")).otherwise(dense)
+    scatter = F.arrow_udf(_scatter, "array<double>")
+    return scatter(F.greatest(n, F.lit(0)), F.when(~bad, idx), F.when(~bad, val))

@@ -73,17 +73,19 @@ def load_network(spark: SparkSession, tables_dir: str, model_id: int) -> Network
         read_table(spark, tables_dir, "net_models")
         .where(F.col("model_id") == int(model_id))
         .select("topology", "weights")
-        .take(2)
+        .limit(2)
+        .toArrow()
     )
-    if not rows:
+    if rows.num_rows == 0:
         raise ValueError(f"no saved network with model_id {model_id}")
-    if len(rows) > 1:
+    if rows.num_rows > 1:
         raise ValueError(f"model_id {model_id} is not unique")
-    topo, weights = rows[0]["topology"], rows[0]["weights"]
-    if topo is None or weights is None:
+    topo, weights = rows.column("topology")[0], rows.column("weights")[0]
+    if not topo.is_valid or not weights.is_valid:
         raise ValueError(f"model {model_id} has no topology or weights")
     try:
-        return Network(tuple(topo), np.asarray(weights, dtype=np.float64))
+        return Network(tuple(topo.values.to_pylist()),
+                       np.asarray(weights.values.to_numpy(zero_copy_only=False), dtype=np.float64))
     except ValueError as err:
         raise ValueError(f"model {model_id}: {err}") from None
 
@@ -145,13 +147,14 @@ def load_registry_networks(spark: SparkSession, models: DataFrame) -> dict[int,
     from sigmanet.functions import layout as Y
 
     nets: dict[int, Network] = {}
-    total = 0
-    for row in models.where(Y.fits()).select("model_id", "topology", "weights").toLocalIterator():
-        net = Network(tuple(row["topology"]), np.asarray(row["weights"], dtype=np.float64))
-        total += net.weights.size
-        if total > MAX_PARAMETERS:
-            raise ValueError(f"the fitting networks hold more than {MAX_PARAMETERS} parameters")
-        nets[int(row["model_id"])] = net
+    sizes = models.where(Y.fits()).agg(F.sum(F.size("weights")).alias("p")).first()["p"] or 0
+    if sizes > MAX_PARAMETERS:
+        raise ValueError(f"the fitting networks hold {sizes} parameters, more than {MAX_PARAMETERS}")
+    table = models.where(Y.fits()).select("model_id", "topology", "weights").toArrow()
+    for i in range(table.num_rows):
+        topo = table.column("topology")[i].values.to_pylist()
+        weights = table.column("weights")[i].values.to_numpy(zero_copy_only=False)
+        nets[int(table.column("model_id")[i].as_py())] = Network(tuple(topo), np.asarray(weights, dtype=np.float64))
     return nets
 
 

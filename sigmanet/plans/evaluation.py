@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sigmanet.functions import lines as L
 from sigmanet.functions import vectors as V
 from sigmanet.operators.network import Network, activation_column, check_inputs, load_network
-from sigmanet.plans.examples import examples
+from sigmanet.plans.examples import EXAMPLES_CTES, examples
 from sigmanet.sources.tables import read_table
 
 DEFAULT_MODEL = 504
@@ -353,3 +353,169 @@ def reconstruction_anomalies_top_k(spark: SparkSession, tables_dir: str, model_i
 def reconstruction_error(spark: SparkSession, tables_dir: str, model_id: int = AUTOENCODER_MODEL) -> DataFrame:
     """How far the autoencoder's output lies from each example's own image: (line_id, split, recon_sse, recon_mse)."""
     return reconstruction_scores(spark, tables_dir, model_id).select("line_id", "split", "recon_sse", "recon_mse")
+
+
+# Reference SQL (DuckDB) for the reports above with their default networks.
+# The forward pass is written out with list lambdas: for weight layer l with
+# widths (a, b) starting at flat offset o, node j is
+# sigmoid(w[o + a*b + j] + sum_i x[i] * w[o + i*b + j]) (0-based positions).
+
+def _scored_ctes(split: str) -> str:
+    return EXAMPLES_CTES + f""",
+net AS (SELECT weights AS w FROM net_models WHERE model_id = 504),
+rows_in AS (SELECT * FROM examples WHERE split = '{split}'),
+scored AS (
+  SELECT r.*, list_transform(range(10), lambda j: 1.0 / (1.0 + exp(-(w[7841 + j]
+           + list_sum(list_transform(range(784), lambda i: features[i + 1] * w[i * 10 + j + 1])))))) AS output
+  FROM rows_in r, net
+),
+rated AS (
+  SELECT *, list_sum(list_transform(range(10), lambda j: (output[j + 1] - target[j + 1]) * (output[j + 1] - target[j + 1]))) AS sse,
+         (list_position(output, list_max(output)) - 1)::INTEGER AS predicted
+  FROM scored
+)"""
+
+
+SCORED_TEST_CTES = _scored_ctes("test")
+
+PREDICT_SQL = "WITH " + SCORED_TEST_CTES + "\nSELECT line_id, output FROM rated"
+ROW_SQUARED_ERROR_SQL = "WITH " + SCORED_TEST_CTES + "\nSELECT line_id, sse FROM rated"
+ARGMAX_CLASS_SQL = "WITH " + SCORED_TEST_CTES + "\nSELECT line_id, predicted, label FROM rated"
+PAIR_PREDICTIONS_TARGETS_SQL = "WITH " + SCORED_TEST_CTES + "\nSELECT line_id, output, target FROM rated"
+MEAN_SQUARED_ERROR_SQL = "WITH " + SCORED_TEST_CTES + "\nSELECT count(*) AS n, sum(sse) AS sse_sum, avg(sse) AS mse FROM rated"
+TRAINING_LOSS_SQL = "WITH " + _scored_ctes("train") + "\nSELECT count(*) AS n, avg(sse) * 0.5 AS loss FROM rated"
+CONFUSION_MATRIX_SQL = "WITH " + SCORED_TEST_CTES + """
+SELECT label, predicted, count(*) AS n FROM rated GROUP BY label, predicted"""
+PER_CLASS_METRICS_SQL = "WITH " + SCORED_TEST_CTES + """,
+classes AS (SELECT unnest(range(10))::INTEGER AS class_id),
+counts AS (
+  SELECT class_id,
+         (SELECT count(*) FROM rated WHERE label = class_id) AS n_true,
+         (SELECT count(*) FROM rated WHERE predicted = class_id) AS n_pred,
+         (SELECT count(*) FROM rated WHERE label = class_id AND predicted = class_id) AS correct,
+         (SELECT avg(sse) FROM rated WHERE label = class_id) AS mse
+  FROM classes
+)
+SELECT class_id, n_true, n_pred, correct,
+       CASE WHEN n_true > 0 THEN correct / n_true END AS recall,
+       CASE WHEN n_pred > 0 THEN correct / n_pred END AS precision, mse
+FROM counts"""
+ERROR_BY_WRITER_SQL = "WITH " + SCORED_TEST_CTES + """
+SELECT writer_id, count(*) AS n, avg(sse) AS mse, count(*) FILTER (WHERE predicted = label) AS correct,
+       count(*) FILTER (WHERE predicted = label) / count(*) AS accuracy
+FROM rated GROUP BY writer_id"""
+ERROR_BY_COHORT_SQL = "WITH " + SCORED_TEST_CTES + """
+SELECT coalesce(lower(trim(w.cohort, ' ')), 'unknown') AS cohort, count(*) AS n, avg(sse) AS mse,
+       count(*) FILTER (WHERE predicted = label) / count(*) AS accuracy
+FROM rated r LEFT JOIN writers w ON r.writer_id = w.writer_id
+GROUP BY 1"""
+MISCLASSIFIED_TOP_K_SQL = "WITH " + SCORED_TEST_CTES + """,
+wrong AS (SELECT line_id, label, predicted, output[predicted + 1] AS confidence, writer_id FROM rated WHERE predicted <> label)
+SELECT (row_number() OVER (ORDER BY confidence DESC, line_id))::INTEGER AS rank, line_id, label, predicted, confidence, writer_id
+FROM wrong ORDER BY confidence DESC, line_id LIMIT 20"""
+PER_OUTPUT_MSE_SQL = "WITH " + SCORED_TEST_CTES + """
+SELECT p::INTEGER AS position, count(*) AS n,
+       avg((output[p + 1] - target[p + 1]) * (output[p + 1] - target[p + 1])) AS mse,
+       avg(output[p + 1]) AS mean_output, avg(target[p + 1]) AS mean_target
+FROM rated, range(10) t(p) GROUP BY p"""
+TOP3_CLASSES_SQL = "WITH " + SCORED_TEST_CTES + """,
+ranked AS (
+  SELECT line_id, label, output,
+         list_transform(list_sort(list_transform(output, lambda v, i: {'neg': -v, 'idx': i - 1}))[1:3],
+                        lambda s: s.idx::INTEGER) AS classes
+  FROM rated
+)
+SELECT line_id, classes, list_transform(classes, lambda c: output[c + 1]) AS scores, label FROM ranked"""
+CONFIDENCE_CALIBRATION_SQL = "WITH " + SCORED_TEST_CTES + """
+SELECT least(floor(list_max(output) * 10), 9)::INTEGER AS bin, count(*) AS n, avg(list_max(output)) AS mean_confidence,
+       avg(CASE WHEN predicted = label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM rated GROUP BY 1"""
+
+# Model 507: widths 784, 64, 32, 10; layer 2 starts at 50,240 and layer 3 at 52,320.
+DEEP_ACTIVATION_CTES = EXAMPLES_CTES + """,
+net AS (SELECT weights AS w FROM net_models WHERE model_id = 507),
+h1 AS (
+  SELECT e.*, w, list_transform(range(64), lambda j: 1.0 / (1.0 + exp(-(w[50177 + j]
+           + list_sum(list_transform(range(784), lambda i: features[i + 1] * w[i * 64 + j + 1])))))) AS a1
+  FROM examples e, net
+),
+h2 AS (
+  SELECT *, list_transform(range(32), lambda j: 1.0 / (1.0 + exp(-(w[52289 + j]
+           + list_sum(list_transform(range(64), lambda i: a1[i + 1] * w[50241 + i * 32 + j])))))) AS a2
+  FROM h1
+)"""
+LAYER_ACTIVATIONS_SQL = "WITH " + DEEP_ACTIVATION_CTES + "\nSELECT line_id, a1 AS activation FROM h1 WHERE split = 'test'"
+HIDDEN_ACTIVATION_STATS_SQL = "WITH " + DEEP_ACTIVATION_CTES + """
+SELECT 1 AS layer, j::INTEGER AS node, count(*) AS n, avg(a1[j + 1]) AS mean, stddev_pop(a1[j + 1]) AS stddev,
+       avg(CASE WHEN a1[j + 1] < 0.01 OR a1[j + 1] > 0.99 THEN 1.0 ELSE 0.0 END) AS saturated
+FROM h2, range(64) t(j) GROUP BY j
+UNION ALL
+SELECT 2 AS layer, j::INTEGER AS node, count(*) AS n, avg(a2[j + 1]) AS mean, stddev_pop(a2[j + 1]) AS stddev,
+       avg(CASE WHEN a2[j + 1] < 0.01 OR a2[j + 1] > 0.99 THEN 1.0 ELSE 0.0 END) AS saturated
+FROM h2, range(32) t(j) GROUP BY j"""
+
+# Model 505: widths 784, 16, 784; layer 2 starts at 12,560.
+RECONSTRUCTION_CTES = EXAMPLES_CTES + """,
+net AS (SELECT weights AS w FROM net_models WHERE model_id = 505),
+h1 AS (
+  SELECT e.*, w, list_transform(range(16), lambda j: 1.0 / (1.0 + exp(-(w[12545 + j]
+           + list_sum(list_transform(range(784), lambda i: features[i + 1] * w[i * 16 + j + 1])))))) AS a1
+  FROM examples e, net
+),
+recon AS (
+  SELECT *, list_sum(list_transform(range(784), lambda j: pow(features[j + 1] - 1.0 / (1.0 + exp(-(w[25105 + j]
+           + list_sum(list_transform(range(16), lambda i: a1[i + 1] * w[12561 + i * 784 + j]))))), 2))) AS recon_sse
+  FROM h1
+)"""
+RECONSTRUCTION_ERROR_SQL = "WITH " + RECONSTRUCTION_CTES + "\nSELECT line_id, split, recon_sse, recon_sse / 784.0 AS recon_mse FROM recon"
+RECONSTRUCTION_ANOMALIES_TOP_K_SQL = "WITH " + RECONSTRUCTION_CTES + """
+SELECT (row_number() OVER (ORDER BY recon_sse DESC, line_id))::INTEGER AS rank, line_id, split, label, writer_id, recon_sse
+FROM recon ORDER BY recon_sse DESC, line_id LIMIT 50"""
+
+# Forward pass of any saved network of one to three weight layers, reading the
+# widths t and weights w from each row: expects a CTE `to_score(rid, features,
+# t, w)` and defines `forward_out(rid, output)`.
+FORWARD_ANY_DEPTH_CTES = """
+d1 AS (
+  SELECT rid, t, w, list_transform(range(t[2]), lambda j: 1.0 / (1.0 + exp(-(w[t[1] * t[2] + j + 1]
+           + list_sum(list_transform(range(t[1]), lambda i: features[i + 1] * w[i * t[2] + j + 1])))))) AS a
+  FROM to_score
+),
+d2 AS (
+  SELECT rid, t, w, list_transform(range(t[3]), lambda j: 1.0 / (1.0 + exp(-(w[t[2] * (t[1] + 1) + t[2] * t[3] + j + 1]
+           + list_sum(list_transform(range(t[2]), lambda i: a[i + 1] * w[t[2] * (t[1] + 1) + i * t[3] + j + 1])))))) AS a
+  FROM d1 WHERE len(t) >= 3
+),
+d3 AS (
+  SELECT rid, t, w, list_transform(range(t[4]), lambda j: 1.0 / (1.0 + exp(-(
+           w[t[2] * (t[1] + 1) + t[3] * (t[2] + 1) + t[3] * t[4] + j + 1]
+           + list_sum(list_transform(range(t[3]), lambda i: a[i + 1] * w[t[2] * (t[1] + 1) + t[3] * (t[2] + 1) + i * t[4] + j + 1])))))) AS a
+  FROM d2 WHERE len(t) >= 4
+),
+forward_out AS (
+  SELECT rid, a AS output FROM d1 WHERE len(t) = 2
+  UNION ALL SELECT rid, a FROM d2 WHERE len(t) = 3
+  UNION ALL SELECT rid, a FROM d3 WHERE len(t) = 4
+)"""
+
+COMPARE_SAVED_MODELS_SQL = "WITH " + EXAMPLES_CTES + """,
+usable AS (
+  SELECT model_id, name, version, topology AS t, weights AS w FROM net_models
+  WHERE len(topology) >= 2 AND list_min(topology) >= 1 AND topology[1] = 784 AND topology[-1] = 10
+    AND len(weights) = list_sum(list_transform(range(2, len(topology) + 1), lambda i: topology[i] * (topology[i - 1] + 1)))
+),
+pairs AS (
+  SELECT row_number() OVER () AS rid, u.model_id, e.features, e.target, e.label, u.t, u.w
+  FROM examples e, usable u WHERE e.split = 'test'
+),
+to_score AS (SELECT rid, features, t, w FROM pairs),""" + FORWARD_ANY_DEPTH_CTES + """,
+rated AS (
+  SELECT p.model_id, p.label,
+         list_sum(list_transform(range(10), lambda j: (f.output[j + 1] - p.target[j + 1]) * (f.output[j + 1] - p.target[j + 1]))) AS sse,
+         (list_position(f.output, list_max(f.output)) - 1) AS predicted
+  FROM pairs p JOIN forward_out f ON f.rid = p.rid
+)
+SELECT u.model_id, u.name, u.version, count(r.model_id) AS n, avg(r.sse) AS mse,
+       avg(CASE WHEN r.predicted = r.label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM usable u LEFT JOIN rated r ON r.model_id = u.model_id
+GROUP BY u.model_id, u.name, u.version"""

@@ -24,6 +24,18 @@ from sigmanet.sources.tables import read_table
 EXAMPLE_COLUMNS = ["line_id", "split", "writer_id", "captured_at", "features", "label", "target"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster runs tasks at once.
+
+    Parsing a line costs far more than reading it, so an input that arrives
+    in fewer splits than there are cores (a small file of one row group) is
+    spread round-robin before the parse; inputs of many splits are untouched.
+    """
+    from sigmanet.sources.text import at_least_partitions
+
+    return at_least_partitions(df, df.sparkSession.sparkContext.defaultParallelism)
+
+
 def first_landings(lines: DataFrame) -> DataFrame:
     """One row per (source_file, line_no): its earliest landing, then smallest line_id."""
     w = Window.partitionBy("source_file", "line_no").orderBy("landed_at", "line_id")
@@ -109,7 +121,7 @@ def read_quarantine(spark: SparkSession, lines_dir: str) -> DataFrame:
 
 def validate_digit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed line (re-landings included) with valid and the first failing reason."""
-    lines = read_table(spark, tables_dir, "digit_lines").select("line_id", "value")
+    lines = spread(read_table(spark, tables_dir, "digit_lines").select("line_id", "value"))
     return with_reason(lines).select("line_id", F.col("reason").isNull().alias("valid"), "reason")
 
 
@@ -146,7 +158,7 @@ def scan_labeled_lines(spark: SparkSession, tables_dir: str, min_splits: int = 2
 
 
 def _valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_table(spark, tables_dir, "digit_lines").select("line_id", "value")
+    lines = spread(read_table(spark, tables_dir, "digit_lines").select("line_id", "value"))
     return with_reason(lines).where(F.col("reason").isNull())
 
 

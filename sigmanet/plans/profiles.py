@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigmanet.functions import lines as L
-from sigmanet.plans.examples import examples, first_landings, with_reason
+from sigmanet.plans.examples import EXAMPLES_CTES, KEPT_LINES_CTES, examples, first_landings, spread, with_reason
 from sigmanet.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_width_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines (every landing) per (split, field count), and the files they came from."""
-    lines = read_table(spark, tables_dir, "digit_lines").select("split", "source_file", "value")
+    lines = spread(read_table(spark, tables_dir, "digit_lines").select("split", "source_file", "value"))
     counted = L.with_fields(lines).select("split", "source_file", L.field_count().alias("n_fields"))
     return counted.groupBy("split", "n_fields").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("source_file").alias("files")
@@ -94,3 +94,37 @@ def approx_distinct_images(spark: SparkSession, tables_dir: str, rsd: float = 0.
     ex = examples(spark, tables_dir).select("split", "features")
     agg = ex.groupBy("split").agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("features", rsd).alias("est"))
     return agg.select("split", "n", F.least("est", "n").alias("approx_distinct"))
+
+
+# Reference SQL (DuckDB); the estimate of distinct images has none.
+COUNT_EXAMPLES_SQL = "WITH " + EXAMPLES_CTES + "\nSELECT split, count(*) AS n FROM examples GROUP BY split"
+
+LABEL_DISTRIBUTION_SQL = "WITH " + EXAMPLES_CTES + """
+SELECT split, label, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM examples GROUP BY split, label"""
+
+LINE_WIDTH_PROFILE_SQL = r"""
+WITH s AS (SELECT split, source_file, regexp_replace(value, '[\t \r]+$', '') AS stripped FROM digit_lines)
+SELECT split, (CASE WHEN stripped = '' THEN 0 ELSE len(string_split(stripped, chr(9))) END)::INTEGER AS n_fields,
+       count(*) AS lines, count(DISTINCT source_file) AS files
+FROM s GROUP BY 1, 2"""
+
+PIXEL_POSITION_STATS_SQL = "WITH " + KEPT_LINES_CTES + """,
+raw AS (SELECT list_transform(fields[1:784], lambda t: CAST(trim(t, ' ') AS DOUBLE)) AS px FROM checked WHERE reason IS NULL)
+SELECT p::INTEGER AS position, count(*) AS n, min(px[p + 1]) AS min_value, max(px[p + 1]) AS max_value,
+       avg(px[p + 1]) AS mean_value, count(*) FILTER (WHERE px[p + 1] <> 0) AS nonzero,
+       count(*) FILTER (WHERE px[p + 1] > 255) AS above_255
+FROM raw, range(784) t(p) GROUP BY p"""
+
+TRAIN_TEST_OVERLAP_SQL = "WITH " + EXAMPLES_CTES + """,
+per_image AS (
+  SELECT features,
+         min(line_id) FILTER (WHERE split = 'train') AS train_line_id,
+         min(line_id) FILTER (WHERE split = 'test') AS test_line_id,
+         count(*) FILTER (WHERE split = 'train') AS n_train,
+         count(*) FILTER (WHERE split = 'test') AS n_test,
+         min(label) = max(label) AS labels_agree
+  FROM examples GROUP BY features
+)
+SELECT train_line_id, test_line_id, n_train, n_test, labels_agree FROM per_image
+WHERE train_line_id IS NOT NULL AND test_line_id IS NOT NULL"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigmanet.functions import layout as Y
+from sigmanet.plans.examples import EXAMPLES_CTES
 from sigmanet.operators.network import Network, load_network
 from sigmanet.session import job_dir, run_id
 from sigmanet.sources import snapshots
@@ -194,3 +195,106 @@ def init_weights(spark: SparkSession, tables_dir: str, hidden: tuple[int, ...] =
     sizes = infer_topology_sizes(examples(spark, tables_dir, "train"), list(hidden))
     return init_weights_table(spark, sizes, seed)
 
+
+
+# Reference SQL (DuckDB).  `layers` gives, per fitting model and layer l, the
+# widths a = n[l-1], b = n[l] and the flat start of the layer.
+FITTING_MODELS_CTES = """
+models AS (
+  SELECT *, coalesce(list_sum(list_transform(range(2, len(topology) + 1),
+                                             lambda i: topology[i] * (topology[i - 1] + 1))), 0)::BIGINT AS expected
+  FROM net_models
+),
+fitting AS (
+  SELECT * FROM models
+  WHERE len(topology) >= 2 AND list_min(topology) >= 1 AND expected = len(weights)
+),
+layers AS (
+  SELECT model_id, topology, weights, l::INTEGER AS layer, topology[l] AS a, topology[l + 1] AS b,
+         coalesce(list_sum(list_transform(range(1, l), lambda k: topology[k + 1] * (topology[k] + 1))), 0)::BIGINT AS start
+  FROM fitting, range(1, len(topology)) t(l)
+)"""
+
+VALIDATE_SAVED_MODELS_SQL = "WITH " + FITTING_MODELS_CTES + """
+SELECT model_id, expected, len(weights)::BIGINT AS actual,
+       (len(topology) >= 2 AND list_min(topology) >= 1 AND expected = len(weights)) AS fits,
+       topology[1] AS input_width, topology[-1] AS output_width,
+       (parent_id IS NULL OR parent_id IN (SELECT model_id FROM net_models)) AS parent_ok,
+       NOT list_bool_or(list_transform(weights, lambda w: isnan(w) OR isinf(w))) AS finite
+FROM models"""
+
+LATEST_MODEL_PER_NAME_SQL = "WITH " + FITTING_MODELS_CTES + """
+SELECT name, model_id, version, topology FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY version DESC, created_at DESC, model_id DESC) AS r
+  FROM fitting) WHERE r = 1"""
+
+WEIGHT_NORMS_BY_LAYER_SQL = "WITH " + FITTING_MODELS_CTES + """,
+parts AS (
+  SELECT model_id, layer, a, b, weights[start + 1 : start + a * b] AS m, weights[start + a * b + 1 : start + a * b + b] AS bs
+  FROM layers
+)
+SELECT model_id, layer, (a * b)::BIGINT AS n_weights, b::BIGINT AS n_biases,
+       sqrt(list_sum(list_transform(m, lambda x: x * x))) AS weight_l2,
+       sqrt(list_sum(list_transform(bs, lambda x: x * x))) AS bias_l2,
+       greatest(list_max(list_transform(m, lambda x: abs(x))), list_max(list_transform(bs, lambda x: abs(x)))) AS max_abs
+FROM parts"""
+
+MODEL_WEIGHT_DIFF_SQL = "WITH " + FITTING_MODELS_CTES + """,
+pairs AS (
+  SELECT c.model_id, f.parent_id, c.layer,
+         c.weights[c.start + 1 : c.start + c.b * (c.a + 1)] AS cw,
+         p.weights[c.start + 1 : c.start + c.b * (c.a + 1)] AS pw
+  FROM layers c JOIN fitting f ON f.model_id = c.model_id
+  JOIN layers p ON p.model_id = f.parent_id AND p.layer = c.layer AND p.topology = c.topology
+)
+SELECT model_id, parent_id, layer,
+       sqrt(list_sum(list_transform(range(1, len(cw) + 1), lambda i: (cw[i] - pw[i]) * (cw[i] - pw[i])))) AS diff_l2,
+       list_max(list_transform(range(1, len(cw) + 1), lambda i: abs(cw[i] - pw[i]))) AS max_abs_diff,
+       sqrt(list_sum(list_transform(pw, lambda x: x * x))) AS parent_l2
+FROM pairs"""
+
+LONG_WEIGHTS_CTES = FITTING_MODELS_CTES + """,
+positions AS (
+  SELECT model_id, topology, unnest(weights) AS weight, (generate_subscripts(weights, 1) - 1)::BIGINT AS pos
+  FROM fitting
+),
+decoded AS (
+  SELECT p.model_id, p.pos, l.layer, l.a, l.b, p.pos - l.start AS k, p.weight
+  FROM positions p JOIN layers l ON l.model_id = p.model_id AND p.pos >= l.start AND p.pos < l.start + l.b * (l.a + 1)
+),
+long_weights AS (
+  SELECT model_id, pos, layer,
+         (CASE WHEN k >= a * b THEN a ELSE k // b END)::INTEGER AS src,
+         (CASE WHEN k >= a * b THEN k - a * b ELSE k % b END)::INTEGER AS dst,
+         k >= a * b AS is_bias, weight, k
+  FROM decoded
+)"""
+
+WEIGHTS_TABLE_SQL = "WITH " + LONG_WEIGHTS_CTES + """
+SELECT pos, layer, src, dst, is_bias, weight FROM long_weights WHERE model_id = 502"""
+
+LAYER_WEIGHTS_SQL = "WITH " + LONG_WEIGHTS_CTES + """
+SELECT k::INTEGER AS k, src, dst, is_bias, weight FROM long_weights WHERE model_id = 507 AND layer = 2"""
+
+EXPORT_MODEL_WEIGHTS_SQL = "WITH " + LONG_WEIGHTS_CTES + """
+SELECT model_id, pos, layer, src, dst, is_bias, weight FROM long_weights"""
+
+INIT_WEIGHTS_SQL = """
+WITH positions AS (SELECT range::BIGINT AS pos FROM range(79510)),
+decoded AS (
+  SELECT pos, CASE WHEN pos < 78500 THEN 1 ELSE 2 END AS layer,
+         CASE WHEN pos < 78500 THEN 784 ELSE 100 END AS a, CASE WHEN pos < 78500 THEN 100 ELSE 10 END AS b,
+         pos - CASE WHEN pos < 78500 THEN 0 ELSE 78500 END AS k
+  FROM positions
+)
+SELECT pos, layer::INTEGER AS layer,
+       (CASE WHEN k >= a * b THEN a ELSE k // b END)::INTEGER AS src,
+       (CASE WHEN k >= a * b THEN k - a * b ELSE k % b END)::INTEGER AS dst,
+       k >= a * b AS is_bias,
+       (4.8::DOUBLE * (('0x' || md5('42:' || pos::VARCHAR)[1:8])::BIGINT / 4294967296.0) - 2.4::DOUBLE) / (a + 1) AS weight
+FROM decoded"""
+
+INFER_TOPOLOGY_SQL = "WITH " + EXAMPLES_CTES + """
+SELECT 0 AS layer, min(len(features))::INTEGER AS size FROM examples WHERE split = 'train'
+UNION ALL SELECT 1, 100
+UNION ALL SELECT 2, min(len(target))::INTEGER FROM examples WHERE split = 'train'"""

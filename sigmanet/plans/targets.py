@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmanet.functions import lines as L
-from sigmanet.plans.examples import examples
+from sigmanet.plans.examples import EXAMPLES_CTES, examples
 from sigmanet.session import job_dir
 from sigmanet.sources import snapshots
 from sigmanet.sources.tables import read_table
@@ -94,3 +94,35 @@ def pair_features_targets(spark: SparkSession, tables_dir: str, classes: int = L
         & ~F.exists("target", lambda x: x.isNull())
     ).select("line_id", "target")
     return train.join(current, "line_id", "inner")
+
+
+# Reference SQL (DuckDB).
+CURRENT_REVIEWS_CTES = """
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY reviewed_at DESC, votes DESC, target ASC NULLS LAST) AS r,
+         count(*) OVER (PARTITION BY line_id) AS reviews
+  FROM line_targets
+),
+current_review AS (
+  SELECT line_id, reviews, votes, target, reviewed_at,
+         CASE WHEN target IS NULL THEN 'null_target'
+              WHEN len(target) <> 10 THEN 'width'
+              WHEN list_bool_or(list_transform(target, lambda x: x IS NULL OR isnan(x) OR x < 0 OR x > 1)) THEN 'range'
+         END AS problem
+  FROM ranked WHERE r = 1
+)"""
+
+LATEST_SOFT_TARGETS_SQL = "WITH " + CURRENT_REVIEWS_CTES + """
+SELECT line_id, reviews, votes, target, reviewed_at, problem, problem IS NULL AS usable FROM current_review"""
+
+CURATE_TRAINING_SET_SQL = "WITH " + EXAMPLES_CTES + "," + CURRENT_REVIEWS_CTES + """
+SELECT e.line_id, e.features, e.label, coalesce(c.target, e.target) AS soft_target,
+       CASE WHEN c.target IS NOT NULL THEN 'review' ELSE 'label' END AS source
+FROM examples e LEFT JOIN (SELECT * FROM current_review WHERE problem IS NULL) c ON c.line_id = e.line_id
+WHERE e.split = 'train'"""
+
+PAIR_FEATURES_TARGETS_SQL = "WITH " + EXAMPLES_CTES + "," + CURRENT_REVIEWS_CTES + """
+SELECT e.line_id, e.features, c.target
+FROM examples e JOIN current_review c ON c.line_id = e.line_id
+WHERE e.split = 'train' AND c.target IS NOT NULL AND len(c.target) = 10
+  AND NOT list_bool_or(list_transform(c.target, lambda x: x IS NULL))"""

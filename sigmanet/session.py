@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -45,6 +46,18 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     return os.path.join(work_root(spark), job)
 
 
+def stream_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | None = None) -> str:
+    """Folder of a streaming job: the caller's, or one per (job, source) below the work root.
+
+    A stream's checkpoint belongs to its source, so the default folder is keyed
+    by the source path; rerunning on the same source resumes from it.
+    """
+    if out_dir:
+        return out_dir.rstrip("/")
+    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
+    return os.path.join(work_root(spark), job, key)
+
+
 def local_session(cores: int = 8, app: str = "sigmanet") -> SparkSession:
     """A single-machine session with settings that suit the jobs here."""
     return (

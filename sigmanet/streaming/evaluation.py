@@ -22,8 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 from sigmanet.plans.evaluation import DEFAULT_MODEL, digit_network, score
-from sigmanet.plans.examples import with_reason
-from sigmanet.session import job_dir
+from sigmanet.plans.examples import KEPT_LINES_CTES, with_reason
+from sigmanet.session import stream_dir
 from sigmanet.sources import snapshots
 from sigmanet.sources.tables import read_stream
 from sigmanet.streaming.ingest import typed_lines
@@ -63,7 +63,7 @@ def start_windowed_error(spark: SparkSession, lines: DataFrame, net, table_dir:
 def stream_windowed_test_error(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL,
                                out_dir: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
     """Hourly test error of a saved network over the landed lines; windows already final are returned."""
-    base = job_dir(spark, "stream_windowed_test_error", out_dir)
+    base = stream_dir(spark, "stream_windowed_test_error", tables_dir, out_dir)
     net = digit_network(spark, tables_dir, model_id)
     lines = read_stream(spark, tables_dir, "digit_lines", files_per_trigger)
     start_windowed_error(spark, lines, net, f"{base}/windows", f"{base}/checkpoint").awaitTermination()
@@ -74,3 +74,32 @@ def stream_windowed_test_error(spark: SparkSession, tables_dir: str, model_id: i
 
 
 
+
+
+# Reference SQL (DuckDB) for the final windows.
+STREAM_WINDOWED_TEST_ERROR_SQL = "WITH " + KEPT_LINES_CTES + """,
+counted AS (
+  SELECT line_id, captured_at, fields FROM checked
+  WHERE reason IS NULL AND split = 'test' AND landed_at <= captured_at + INTERVAL 3 DAY
+),
+typed AS (
+  SELECT line_id, captured_at,
+         list_transform(fields[1:784], lambda t: CAST(trim(t, ' ') AS DOUBLE) / 255.0) AS features,
+         CAST(trim(fields[785], ' ') AS INTEGER) AS label
+  FROM counted
+),
+net AS (SELECT weights AS w FROM net_models WHERE model_id = 504),
+scored AS (
+  SELECT t.*, list_transform(range(10), lambda j: 1.0 / (1.0 + exp(-(w[7841 + j]
+           + list_sum(list_transform(range(784), lambda i: features[i + 1] * w[i * 10 + j + 1])))))) AS output
+  FROM typed t, net
+),
+rated AS (
+  SELECT captured_at, label,
+         list_sum(list_transform(range(10), lambda j: pow(output[j + 1] - CASE WHEN j = label THEN 1.0 ELSE 0.0 END, 2))) AS sse,
+         list_position(output, list_max(output)) - 1 AS predicted
+  FROM scored
+)
+SELECT date_trunc('hour', timezone('UTC', captured_at)) AS window_start, count(*) AS n, sum(sse) AS sse_sum,
+       avg(sse) AS mse, count(*) FILTER (WHERE predicted = label) AS correct
+FROM rated GROUP BY 1"""

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigmanet.functions import lines as L
 from sigmanet.plans.examples import EXAMPLE_COLUMNS, with_reason
-from sigmanet.session import job_dir
+from sigmanet.session import stream_dir
 from sigmanet.sources.tables import read_stream
 from sigmanet.streaming.landings import first_landings_stream
 
@@ -69,7 +69,7 @@ def stream_ingest_digit_lines(spark: SparkSession, tables_dir: str, out_dir: str
     The table and checkpoint live in ``<out>``; a rerun with the same folder
     resumes from the checkpoint and only loads new landings.
     """
-    base = job_dir(spark, "stream_ingest_digit_lines", out_dir)
+    base = stream_dir(spark, "stream_ingest_digit_lines", tables_dir, out_dir)
     lines = read_stream(spark, tables_dir, "digit_lines", files_per_trigger)
     q = start_ingest(lines, f"{base}/lines", f"{base}/checkpoint")
     q.awaitTermination()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sigmanet.session import job_dir
+from sigmanet.session import stream_dir
 from sigmanet.sources.tables import read_stream
 from sigmanet.streaming.landings import flag_relandings_stream
 
@@ -51,7 +51,21 @@ def daily_report(rows: DataFrame) -> DataFrame:
 def stream_landing_lag_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              files_per_trigger: int | None = 1) -> DataFrame:
     """Per landing day (UTC): lines, re-landings, lines landed over a day after capture, largest lag."""
-    base = job_dir(spark, "stream_landing_lag_daily", out_dir)
+    base = stream_dir(spark, "stream_landing_lag_daily", tables_dir, out_dir)
     lines = read_stream(spark, tables_dir, "digit_lines", files_per_trigger)
     start_monitor(lines, f"{base}/landings", f"{base}/checkpoint").awaitTermination()
     return daily_report(spark.read.parquet(f"{base}/landings"))
+
+
+# Reference SQL (DuckDB) for the final daily report.
+STREAM_LANDING_LAG_DAILY_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file, line_no ORDER BY landed_at, line_id) AS landing,
+         epoch_us(landed_at) - epoch_us(captured_at) AS lag_us
+  FROM digit_lines
+)
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, count(*) AS lines,
+       count(*) FILTER (WHERE landing > 1) AS relanded,
+       count(*) FILTER (WHERE lag_us > 86400000000) AS late,
+       max(floor(lag_us / 1000000))::BIGINT AS max_lag_seconds
+FROM ranked GROUP BY 1"""

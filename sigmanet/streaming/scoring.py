@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigmanet.operators.network import load_registry_networks
 from sigmanet.plans.requests import RESULT_COLUMNS, score_requests
-from sigmanet.session import job_dir
+from sigmanet.session import stream_dir
 from sigmanet.sources.tables import read_stream, read_table
 
 
@@ -32,7 +32,7 @@ def start_scoring(spark: SparkSession, requests: DataFrame, models: DataFrame, t
 def stream_score_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           files_per_trigger: int | None = 1) -> DataFrame:
     """Score every request that arrived so far; returns the results table (one row per request)."""
-    base = job_dir(spark, "stream_score_requests", out_dir)
+    base = stream_dir(spark, "stream_score_requests", tables_dir, out_dir)
     requests = read_stream(spark, tables_dir, "score_requests", files_per_trigger)
     models = read_table(spark, tables_dir, "net_models")
     start_scoring(spark, requests, models, f"{base}/results", f"{base}/checkpoint").awaitTermination()
