@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sigmanet.functions import layout as Y
 from sigmanet.plans.examples import EXAMPLES_CTES
 from sigmanet.operators.network import Network, load_network
-from sigmanet.session import job_dir, run_id
+from sigmanet.session import job_dir
 from sigmanet.sources import snapshots
 from sigmanet.sources.tables import read_table
 
@@ -141,15 +141,16 @@ def export_model_weights(spark: SparkSession, tables_dir: str, out_dir: str | No
     Rows are keyed by (model_id, pos): a rerun replaces the rows of the models
     it exports and keeps the others.  Each run writes a new snapshot of the
     table (nothing is deleted); models whose weight count does not fit their
-    topology are written to ``<out>/rejected/<run>``.  Returns the current
+    topology are written as a new snapshot of ``<out>/rejected``.  Returns the current
     weights table.
     """
     base = job_dir(spark, "export_model_weights", out_dir)
     models = registry(spark, tables_dir)
     fresh = long_weights(models.where(Y.fits()))
-    models.where(~Y.fits()).select(
+    rejected = models.where(~Y.fits()).select(
         "model_id", Y.expected_count().alias("expected"), F.size("weights").cast("bigint").alias("actual")
-    ).write.parquet(f"{base}/rejected/{run_id()}")
+    )
+    snapshots.append_snapshot(rejected, f"{base}/rejected")
     return snapshots.upsert(spark, f"{base}/weights", fresh, ["model_id", "pos"])
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -22,8 +23,16 @@ KEY = ["source_file", "line_no"]
 STATE_SCHEMA = T.StructType([T.StructField("landed_at", T.TimestampType()), T.StructField("line_id", T.LongType())])
 
 
-def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.sort_values(["landed_at", "line_id"], kind="mergesort")
+def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return None
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+
+
+def _order(rows: pd.DataFrame) -> np.ndarray:
+    """Row positions by (landed_at, line_id)."""
+    return np.lexsort((rows["line_id"].to_numpy(), rows["landed_at"].to_numpy()))
 
 
 def first_landings_stream(lines: DataFrame) -> DataFrame:
@@ -31,12 +40,14 @@ def first_landings_stream(lines: DataFrame) -> DataFrame:
     schema = lines.schema
 
     def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
+        if state.exists:
+            return
+        rows = _rows(batches)
+        if rows is None:
             return
-        first = _ordered(rows).head(1)
+        first = rows if len(rows) == 1 else rows.iloc[[_order(rows)[0]]]
         state.update((first["landed_at"].iloc[0], int(first["line_id"].iloc[0])))
-        yield first[[f.name for f in schema.fields]]
+        yield first
 
     return lines.groupBy(*KEY).applyInPandasWithState(
         keep_first, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
@@ -48,14 +59,15 @@ def flag_relandings_stream(lines: DataFrame) -> DataFrame:
     schema = T.StructType(lines.schema.fields + [T.StructField("relanded", T.BooleanType())])
 
     def flag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
+        rows = _rows(batches)
+        if rows is None:
             return
-        rows = _ordered(rows).reset_index(drop=True)
-        rows["relanded"] = True
+        if len(rows) > 1:
+            rows = rows.iloc[_order(rows)].reset_index(drop=True)
+        relanded = np.ones(len(rows), dtype=bool)
         if not state.exists:
-            rows.loc[0, "relanded"] = False
+            relanded[0] = False
             state.update((rows["landed_at"].iloc[0], int(rows["line_id"].iloc[0])))
-        yield rows[[f.name for f in schema.fields]]
+        yield rows.assign(relanded=relanded)
 
     return lines.groupBy(*KEY).applyInPandasWithState(flag, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
