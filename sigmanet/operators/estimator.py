@@ -61,7 +61,8 @@ class SigmoidNetwork(Estimator, _NetworkParams):
                  typeConverter=TypeConverters.toInt)
     initialWeights = Param(Params._dummy(), "initialWeights", "starting weights, flat",
                            typeConverter=TypeConverters.toListFloat)
-    numPartitions = Param(Params._dummy(), "numPartitions", "repartition the training rows to this many tasks",
+    numPartitions = Param(Params._dummy(), "numPartitions",
+                          "tasks per training pass (default: the cluster's task slots)",
                           typeConverter=TypeConverters.toInt)
     memory = Param(Params._dummy(), "memory", "L-BFGS correction pairs kept", typeConverter=TypeConverters.toInt)
 
@@ -76,11 +77,24 @@ class SigmoidNetwork(Estimator, _NetworkParams):
         self._set(**{k: v for k, v in kwargs.items() if v is not None})
 
     def _training_rows(self, dataset: DataFrame) -> DataFrame:
+        """The cached projection, sized to about one partition per task slot.
+
+        Every pass emits one gradient partial (P doubles) per partition, so the
+        partition count, not the data size, sets the partial volume: inputs of
+        many small splits are coalesced without a shuffle, and an input of
+        fewer partitions than slots is spread once before it is cached.
+        """
         rows = dataset.select(
             F.col(self.getFeaturesCol()).alias("features"), F.col(self.getTargetCol()).alias("target")
         )
         if self.isSet(self.numPartitions):
-            rows = rows.repartition(self.getOrDefault(self.numPartitions))
+            return rows.repartition(self.getOrDefault(self.numPartitions))
+        slots = dataset.sparkSession.sparkContext.defaultParallelism
+        current = rows.rdd.getNumPartitions()
+        if current < slots:
+            return rows.repartition(slots)
+        if current > slots:
+            return rows.coalesce(slots)
         return rows
 
     def _topology(self, rows: DataFrame) -> tuple[int, ...]:

@@ -1,12 +1,15 @@
 """Keyed state of landed lines: which (source_file, line_no) landed before.
 
-``applyInPandasWithState`` keeps, per (source_file, line_no), the first
-landing seen (landed_at, line_id).  Within a micro-batch the earliest landing
-of a key (then the smallest line_id) is its first; in any later batch every
-landing of a known key is a re-landing, however late it arrives.  State lives
-in the state store under the query's checkpoint, so a restarted query keeps
-it.  The state grows with the number of distinct lines; on large volumes run
-the query with the RocksDB state store provider.
+``applyInPandasWithState`` groups landings by (source_file, bucket), a bucket
+being 1,024 consecutive line numbers of one file, and keeps per group the line
+numbers already loaded.  Within a micro-batch the earliest landing of a line
+(then the smallest line_id) is its first; in any later batch every landing of
+a loaded line is a re-landing, however late it arrives.  Buckets bound each
+group to 1,024 lines whatever the size of a file (a single file may hold a
+large share of all lines), while one Python call serves many lines.  State
+lives in the state store under the query's checkpoint, so a restarted query
+keeps it; it grows with the number of distinct lines, so large volumes call
+for the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -16,11 +19,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-KEY = ["source_file", "line_no"]
-STATE_SCHEMA = T.StructType([T.StructField("landed_at", T.TimestampType()), T.StructField("line_id", T.LongType())])
+BUCKET_LINES = 1024
+STATE_SCHEMA = T.StructType([T.StructField("loaded", T.ArrayType(T.IntegerType()))])
 
 
 def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
@@ -30,44 +34,54 @@ def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
     return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
 
 
-def _order(rows: pd.DataFrame) -> np.ndarray:
-    """Row positions by (landed_at, line_id)."""
-    return np.lexsort((rows["line_id"].to_numpy(), rows["landed_at"].to_numpy()))
+def _ordered(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows by line_no, then landed_at, then line_id."""
+    order = np.lexsort((rows["line_id"].to_numpy(), rows["landed_at"].to_numpy(), rows["line_no"].to_numpy()))
+    return rows.iloc[order].reset_index(drop=True)
+
+
+def _bucketed(lines: DataFrame):
+    return lines.withColumn("_bucket", F.floor(F.col("line_no") / BUCKET_LINES)).groupBy("source_file", "_bucket")
+
+
+def _loaded(state: GroupState) -> set[int]:
+    return set(state.get[0]) if state.exists else set()
 
 
 def first_landings_stream(lines: DataFrame) -> DataFrame:
     """Only the first landing of each (source_file, line_no), emitted once, across micro-batches."""
     schema = lines.schema
+    names = [f.name for f in schema.fields]
 
     def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
         rows = _rows(batches)
         if rows is None:
             return
-        first = rows if len(rows) == 1 else rows.iloc[[_order(rows)[0]]]
-        state.update((first["landed_at"].iloc[0], int(first["line_id"].iloc[0])))
-        yield first
+        loaded = _loaded(state)
+        rows = _ordered(rows)
+        first = rows[~rows["line_no"].duplicated(keep="first")]
+        new = first[~first["line_no"].isin(loaded)]
+        if len(new):
+            state.update((sorted(loaded | set(int(v) for v in new["line_no"])),))
+            yield new[names]
 
-    return lines.groupBy(*KEY).applyInPandasWithState(
-        keep_first, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    return _bucketed(lines).applyInPandasWithState(keep_first, schema, STATE_SCHEMA, "append",
+                                                   GroupStateTimeout.NoTimeout)
 
 
 def flag_relandings_stream(lines: DataFrame) -> DataFrame:
     """Every landing with ``relanded``: true when its (source_file, line_no) landed before."""
     schema = T.StructType(lines.schema.fields + [T.StructField("relanded", T.BooleanType())])
+    names = [f.name for f in schema.fields]
 
     def flag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = _rows(batches)
         if rows is None:
             return
-        if len(rows) > 1:
-            rows = rows.iloc[_order(rows)].reset_index(drop=True)
-        relanded = np.ones(len(rows), dtype=bool)
-        if not state.exists:
-            relanded[0] = False
-            state.update((rows["landed_at"].iloc[0], int(rows["line_id"].iloc[0])))
-        yield rows.assign(relanded=relanded)
-
-    return lines.groupBy(*KEY).applyInPandasWithState(flag, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        loaded = _loaded(state)
+        rows = _ordered(rows)
+        relanded = rows["line_no"].duplicated(keep="first").to_numpy() | rows["line_no"].isin(loaded).to_numpy()
+        state.update((sorted(loaded | set(int(v) for v in rows["line_no"])),))
+        yield rows.assign(relanded=relanded)[names]
+
+    return _bucketed(lines).applyInPandasWithState(flag, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
