@@ -93,6 +93,17 @@ def load_network(spark: SparkSession, tables_dir: str, model_id: int) -> Network
 _ARRAY = T.ArrayType(T.DoubleType())
 
 
+def _once(udf):
+    """Keep Catalyst from copying the network into several operators.
+
+    A deterministic UDF may be inlined into both a filter and a projection
+    that read its result, which runs the network twice.  Marked
+    non-deterministic it is evaluated exactly once per row, and filters on
+    other columns are simply written before it.
+    """
+    return udf.asNondeterministic()
+
+
 def _forward_udf(bc, topology: tuple[int, ...], upto: int):
     n_in = topology[0]
 
@@ -102,7 +113,7 @@ def _forward_udf(bc, topology: tuple[int, ...], upto: int):
         out = kernel.forward(x, layers, upto) if upto > 0 else x
         return kernel.matrix_to_list(out, valid)
 
-    return F.arrow_udf(run, _ARRAY)
+    return _once(F.arrow_udf(run, _ARRAY))
 
 
 def activation_column(spark: SparkSession, net: Network, features: str | Column, layer: int | None = None) -> Column:
@@ -174,7 +185,7 @@ def _routed_udf(bc):
                 outputs[r] = o
         return pa.array([None if o is None else o.tolist() for o in outputs], type=pa.list_(pa.float64()))
 
-    return F.arrow_udf(run, _ARRAY)
+    return _once(F.arrow_udf(run, _ARRAY))
 
 
 def routed_output(spark: SparkSession, nets: dict[int, Network], model_id: str | Column,
@@ -205,7 +216,7 @@ def _hidden_udf(bc, topology: tuple[int, ...]):
         out = np.concatenate(parts, axis=1) if parts else np.zeros((x.shape[0], 0))
         return kernel.matrix_to_list(out, valid)
 
-    return F.arrow_udf(run, _ARRAY)
+    return _once(F.arrow_udf(run, _ARRAY))
 
 
 def hidden_column(spark: SparkSession, net: Network, features: str | Column) -> Column:

@@ -99,7 +99,7 @@ def ingest_digit_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     invalid lines with line_id, source_file, line_no and reason.  Returns the
     examples table as written.
     """
-    target = f"{job_dir(spark, 'ingest_digit_lines', out_dir)}/{run_id()}/lines"
+    target = f"{job_dir(spark, 'ingest_digit_lines', tables_dir, out_dir)}/{run_id()}/lines"
     checked = kept_lines(spark, tables_dir)
     ok = F.col("reason").isNull()
     label = F.when(ok, L.label_of())
@@ -275,3 +275,18 @@ FROM valid"""
 ASSEMBLE_EXAMPLE_SQL = "WITH " + EXAMPLES_CTES + """
 SELECT line_id, list_concat(features, target) AS packed, features AS features_back, target AS target_back
 FROM examples"""
+
+
+def labeled_examples(lines: DataFrame, width: int, divisor: float = 255.0, classes: int = L.NUM_CLASSES,
+                     value: str = "value") -> DataFrame:
+    """Labelled text lines of ``width`` numbers as examples; other columns are kept.
+
+    Adds features (numbers over ``divisor``), label and a one-hot target of
+    ``classes`` entries; lines failing the format are dropped (``reason``
+    tells why on ``with_reason``).
+    """
+    checked = L.with_fields(lines, value).withColumn("reason", L.reject_reason(width=width))
+    ok = checked.where(F.col("reason").isNull())
+    typed = ok.withColumn("features", L.scaled_pixels(divisor=divisor, width=width)).withColumn(
+        "label", L.label_of()).withColumn("target", L.one_hot("label", classes))
+    return typed.drop(L.STRIPPED, L.FIELDS, "reason")

@@ -62,12 +62,21 @@ def pixel_position_stats(spark: SparkSession, tables_dir: str, width: int = L.IM
 def train_test_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Images present in both splits, with the smallest line_id and count per split.
 
-    Grouped by the exact feature vector.  The first aggregation is keyed by
-    (image, split) so a frequently repeated image is folded map-side before
-    the second, per-image aggregation.
+    Two phases so that feature vectors (6 KB each) only cross the network
+    for candidates: first every example is reduced to a 64-bit hash of its
+    vector and the hashes seen in both splits are found (small rows, folded
+    map-side, so a hot image costs nothing extra); then only examples with
+    such a hash are grouped by the exact vector, which makes the result
+    exact whatever the hash collisions.
     """
-    ex = examples(spark, tables_dir).select("line_id", "split", "features", "label")
-    per_split = ex.groupBy("features", "split").agg(
+    ex = examples(spark, tables_dir).select("line_id", "split", "features", "label").withColumn(
+        "h", F.xxhash64("features"))
+    shared = ex.groupBy("h").agg(
+        F.max((F.col("split") == "train").cast("int")).alias("in_train"),
+        F.max((F.col("split") == "test").cast("int")).alias("in_test"),
+    ).where("in_train = 1 AND in_test = 1").select("h")
+    candidates = ex.join(shared, "h", "left_semi")
+    per_split = candidates.groupBy("features", "split").agg(
         F.min("line_id").alias("first_id"), F.count(F.lit(1)).alias("n"),
         F.min("label").alias("lo"), F.max("label").alias("hi"),
     )

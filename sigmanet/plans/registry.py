@@ -144,7 +144,7 @@ def export_model_weights(spark: SparkSession, tables_dir: str, out_dir: str | No
     topology are written as a new snapshot of ``<out>/rejected``.  Returns the current
     weights table.
     """
-    base = job_dir(spark, "export_model_weights", out_dir)
+    base = job_dir(spark, "export_model_weights", tables_dir, out_dir)
     models = registry(spark, tables_dir)
     fresh = long_weights(models.where(Y.fits()))
     rejected = models.where(~Y.fits()).select(

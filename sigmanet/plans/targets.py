@@ -77,7 +77,7 @@ def curate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def curate_training_set(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the curated training table (a new snapshot per run) and return it as written."""
-    base = job_dir(spark, "curate_training_set", out_dir)
+    base = job_dir(spark, "curate_training_set", tables_dir, out_dir)
     return snapshots.replace(spark, f"{base}/training", curate(spark, tables_dir))
 
 

@@ -13,6 +13,7 @@ import datetime as dt
 import time
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +24,7 @@ from sigmanet.operators.gradient import loss_and_gradient
 from sigmanet.operators.network import Network, check_inputs, load_network
 from sigmanet.plans.examples import examples
 from sigmanet.plans.targets import curate
-from sigmanet.session import job_dir
+from sigmanet.session import job_dir, run_id
 from sigmanet.sources.tables import NET_MODELS, read_table
 
 DIGIT_HIDDEN = (100,)
@@ -77,9 +78,16 @@ def _registry(spark: SparkSession, tables_dir: str, registry_dir: str) -> DataFr
     saved = read_table(spark, tables_dir, "net_models")
     try:
         added = spark.read.schema(NET_MODELS).parquet(registry_dir)
-        return saved.unionByName(added)
-    except Exception:
+    except AnalysisException:
         return saved
+    return saved.unionByName(added)
+
+
+def _registry_dir(spark: SparkSession, tables_dir: str, out_dir: str | None) -> str:
+    """Where added models go: ``<out_dir>/models``, kept across runs, or a new registry for this run."""
+    if out_dir:
+        return f"{out_dir.rstrip('/')}/models"
+    return f"{job_dir(spark, 'model_registry', tables_dir)}/{run_id()}/models"
 
 
 def _register(spark: SparkSession, tables_dir: str, registry_dir: str, name: str, net: Network,
@@ -101,10 +109,12 @@ def train_and_register_model(spark: SparkSession, tables_dir: str, name: str = "
                              out_dir: str | None = None) -> DataFrame:
     """Train on all training examples and append the network as the next version of ``name``.
 
-    The new row goes to ``<out>/registry``; existing rows are never rewritten.
+    The new row is appended to ``<out_dir>/models`` (a new registry for the
+    run when no folder is given); existing rows are never rewritten.  The
+    version counts the saved models and those already added to that registry.
     Returns the added row.
     """
-    registry_dir = f"{job_dir(spark, 'model_registry', out_dir)}/models"
+    registry_dir = _registry_dir(spark, tables_dir, out_dir)
     train = examples(spark, tables_dir, "train").select("features", "target")
     model = fit(train, hidden, max_iter, tol, seed)
     added = _register(spark, tables_dir, registry_dir, name, model.network, None, model.seed, max_iter, tol)
@@ -115,7 +125,7 @@ def train_and_register_model(spark: SparkSession, tables_dir: str, name: str = "
 def resume_saved_model(spark: SparkSession, tables_dir: str, model_id: int = 502, max_iter: int = 50,
                        tol: float = 1e-4, out_dir: str | None = None) -> DataFrame:
     """Continue a saved digit network on the training examples and register the result as its child."""
-    registry_dir = f"{job_dir(spark, 'model_registry', out_dir)}/models"
+    registry_dir = _registry_dir(spark, tables_dir, out_dir)
     parent = load_network(spark, tables_dir, model_id)
     check_inputs(parent, 784)
     name = read_table(spark, tables_dir, "net_models").where(F.col("model_id") == model_id).select("name").first()[0]

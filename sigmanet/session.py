@@ -39,18 +39,13 @@ def run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder a job writes to: the caller's, or ``<work root>/<job>``."""
-    if out_dir:
-        return out_dir.rstrip("/")
-    return os.path.join(work_root(spark), job)
-
+def job_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | None = None) -> str:
+    """Folder a job writes to: the caller's, or one per (job, source tables) below the work root.
 
-def stream_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | None = None) -> str:
-    """Folder of a streaming job: the caller's, or one per (job, source) below the work root.
-
-    A stream's checkpoint belongs to its source, so the default folder is keyed
-    by the source path; rerunning on the same source resumes from it.
+    Outputs belong to the tables they were computed from, so the default
+    folder is keyed by the source path: reruns on the same tables replace or
+    upsert their own earlier output, and a stream resumes from its own
+    checkpoint.
     """
     if out_dir:
         return out_dir.rstrip("/")
@@ -58,6 +53,9 @@ def stream_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | No
     return os.path.join(work_root(spark), job, key)
 
 
+stream_dir = job_dir
+
+
 def local_session(cores: int = 8, app: str = "sigmanet") -> SparkSession:
     """A single-machine session with settings that suit the jobs here."""
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sigmanet.functions.times import utc_date
 from sigmanet.session import stream_dir
 from sigmanet.sources.tables import read_stream
 from sigmanet.streaming.landings import flag_relandings_stream
@@ -23,7 +24,7 @@ LATE_AFTER_SECONDS = 86400
 def landing_rows(flagged: DataFrame) -> DataFrame:
     exact_lag = F.unix_micros("landed_at") - F.unix_micros("captured_at")
     return flagged.select(
-        F.to_date("landed_at").alias("day"),
+        utc_date("landed_at").alias("day"),
         "relanded",
         (exact_lag > F.lit(LATE_AFTER_SECONDS * 1_000_000)).alias("late"),
         F.floor(exact_lag / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"),

@@ -162,3 +162,19 @@ def test_sparse_vector_column_can_be_scored(spark):
     rows = df.select(activation_column(spark, GOLDEN, vector_to_array("v")).alias("o")).collect()
     assert np.allclose(rows[0]["o"], GOLDEN_OUTPUT[2], atol=1e-8)
     assert np.allclose(rows[1]["o"], GOLDEN_OUTPUT[3], atol=1e-8)
+
+
+def test_forward_pass_agrees_with_spark_multilayer_perceptron(spark, sf0001):
+    """An independent forward pass: Spark's classifier, held at the same weights, before its softmax."""
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    df = embedding_frame(spark, sf0001).limit(50)
+    w = init_vector(spark, (64, 16, 10), 11)
+    vec = df.select("features", array_to_vector("features").alias("fv"), F.col("label").cast("double").alias("y"))
+    mlp = MultilayerPerceptronClassifier(layers=[64, 16, 10], maxIter=0, initialWeights=w.tolist(),
+                                         featuresCol="fv", labelCol="y").fit(vec)
+    theirs = mlp.transform(vec).select("features", vector_to_array("rawPrediction").alias("raw"))
+    both = theirs.select(activation_column(spark, Network((64, 16, 10), w), "features").alias("ours"), "raw").collect()
+    for r in both:
+        assert np.allclose(r["ours"], 1.0 / (1.0 + np.exp(-np.array(r["raw"]))), rtol=0, atol=1e-12)

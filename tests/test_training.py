@@ -103,3 +103,14 @@ def test_weights_and_history_tables(spark):
     assert (t[9]["layer"], t[9]["src"], t[9]["dst"], t[9]["is_bias"]) == (2, 0, 0, False)
     assert (t[6]["layer"], t[6]["src"], t[6]["dst"], t[6]["is_bias"]) == (1, 2, 0, True)
     assert (t[16]["layer"], t[16]["src"], t[16]["dst"], t[16]["is_bias"]) == (2, 3, 1, True)
+
+
+def test_registry_jobs_append_next_versions(spark, sf0001, out_dir):
+    from sigmanet.plans import training as TR
+    added = TR.train_and_register_model(spark, sf0001, max_iter=2, seed=1, out_dir=out_dir).first()
+    assert (added["model_id"], added["version"], added["parent_id"], added["seed"]) == (509, 3, None, 1)
+    assert added["topology"] == [784, 100, 10] and len(added["weights"]) == 79510
+    child = TR.resume_saved_model(spark, sf0001, model_id=502, max_iter=2, out_dir=out_dir).first()
+    assert (child["model_id"], child["version"], child["parent_id"], child["name"]) == (510, 4, 502, "digits-mlp")
+    with pytest.raises(ValueError):
+        TR.resume_saved_model(spark, sf0001, model_id=506, max_iter=1, out_dir=out_dir)
