@@ -175,15 +175,22 @@ def _routed_udf(bc):
         ids = model_id.to_numpy(zero_copy_only=False)
         feats = features.combine_chunks() if isinstance(features, pa.ChunkedArray) else features
         valid = feats.is_valid().to_numpy(zero_copy_only=False)
-        outputs: list[np.ndarray | None] = [None] * len(ids)
-        for mid in set(ids[valid].tolist()):
-            topology, weights = nets[int(mid)]
-            rows = np.nonzero(valid & (ids == mid))[0]
+        groups = {}
+        for mid in np.unique(ids[valid]).tolist():
+            groups[int(mid)] = np.nonzero(valid & (ids == mid))[0]
+        widths = np.zeros(len(ids), dtype=np.int64)
+        for mid, rows in groups.items():
+            widths[rows] = nets[mid][0][-1]
+        offsets = np.zeros(len(ids) + 1, dtype=np.int64)
+        np.cumsum(widths, out=offsets[1:])
+        flat = np.empty(int(offsets[-1]), dtype=np.float64)
+        for mid, rows in groups.items():
+            topology, weights = nets[mid]
             x, _ = kernel.list_to_matrix(feats.take(pa.array(rows)), topology[0], "feature vector")
             out = kernel.forward(x, kernel.unpack(weights, topology))
-            for r, o in zip(rows, out):
-                outputs[r] = o
-        return pa.array([None if o is None else o.tolist() for o in outputs], type=pa.list_(pa.float64()))
+            flat[(offsets[rows][:, None] + np.arange(out.shape[1])).ravel()] = out.ravel()
+        mask = None if valid.all() else pa.array(~valid)
+        return pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(flat), mask=mask).cast(pa.list_(pa.float64()))
 
     return _once(F.arrow_udf(run, _ARRAY))
 
