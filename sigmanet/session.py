@@ -28,12 +28,6 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/sigmanet"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write below the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(work_root(spark) + "/rdd-checkpoints")
-
-
 def run_id() -> str:
     """Sortable unique name for one run's output folder."""
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
