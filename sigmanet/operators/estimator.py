@@ -105,6 +105,10 @@ class SigmoidNetwork(Estimator, _NetworkParams):
     def _fit(self, dataset: DataFrame) -> "SigmoidNetworkModel":
         return self._train(dataset, start=None)
 
+    def fitWithCallback(self, dataset: DataFrame, on_iteration) -> "SigmoidNetworkModel":
+        """``fit``, calling ``on_iteration(iteration, loss, network)`` at the start and after every accepted step."""
+        return self._train(dataset, start=None, on_iteration=on_iteration)
+
     def resume(self, model: "SigmoidNetworkModel", dataset: DataFrame) -> "SigmoidNetworkModel":
         """Continue from a fitted model's weights on the same or new data; the model is left unchanged.
 
@@ -113,7 +117,7 @@ class SigmoidNetwork(Estimator, _NetworkParams):
         """
         return self._train(dataset, start=model.network)
 
-    def _train(self, dataset: DataFrame, start: Network | None) -> "SigmoidNetworkModel":
+    def _train(self, dataset: DataFrame, start: Network | None, on_iteration=None) -> "SigmoidNetworkModel":
         spark = dataset.sparkSession
         rows = self._training_rows(dataset)
         if start is None and self.isSet(self.initialWeights):
@@ -152,11 +156,17 @@ class SigmoidNetwork(Estimator, _NetworkParams):
                 seen["n"] = r.n
                 return r.loss, r.gradient
 
+            callback = None
+            if on_iteration is not None:
+                def callback(i: int, f: float, w: np.ndarray) -> None:
+                    on_iteration(i, f, Network(topology, w.copy()))
+
             result = lbfgs.minimize(
                 objective, weights,
                 max_iter=self.getOrDefault(self.maxIter),
                 tol=self.getOrDefault(self.tol),
                 memory=self.getOrDefault(self.memory),
+                callback=callback,
             )
         finally:
             rows.unpersist()

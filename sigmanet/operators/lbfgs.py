@@ -127,13 +127,18 @@ def line_search(fun: Objective, x: np.ndarray, f0: float, g0: np.ndarray, d: np.
 
 
 def minimize(fun: Objective, x0: np.ndarray, max_iter: int = 100, tol: float = 1e-4, memory: int = 10,
-             window: int = 10, gtol: float = 1e-8, callback: Callable[[int, float], None] | None = None) -> Result:
-    """Minimise ``fun`` (returning loss and gradient) from ``x0``."""
+             window: int = 10, gtol: float = 1e-8,
+             callback: Callable[[int, float, np.ndarray], None] | None = None) -> Result:
+    """Minimise ``fun`` (returning loss and gradient) from ``x0``.
+
+    ``callback(iteration, loss, x)`` is called at the start and after every
+    accepted step.
+    """
     x = np.array(x0, dtype=np.float64)
     f, g = fun(x)
     res = Result(x, f, g, [f], 1)
     if callback:
-        callback(0, f)
+        callback(0, f, x)
     pairs: deque = deque(maxlen=memory)
     f_start = abs(f)
     while res.iterations < max_iter:
@@ -160,7 +165,7 @@ def minimize(fun: Objective, x0: np.ndarray, max_iter: int = 100, tol: float = 1
         f, g = f_new, g_new
         res.history.append(f)
         if callback:
-            callback(res.iterations, f)
+            callback(res.iterations, f, x)
         h = res.history
         if len(h) > window and h[-1 - window] - h[-1] <= tol * f_start:
             res.reason = "tolerance"

@@ -285,3 +285,34 @@ def throughput(spark: SparkSession, data: DataFrame, hidden=DIGIT_HIDDEN, passes
         schema,
     )
 
+
+
+def fit_with_validation(spark: SparkSession, tables_dir: str, hidden=DIGIT_HIDDEN, max_iter: int = 50,
+                        tol: float = 1e-4, seed: int | None = 42) -> DataFrame:
+    """Train on the training examples and score the test examples after every accepted step.
+
+    One row per iteration: the training loss and the test set's mean summed
+    squared error and accuracy at those weights, to see over-fitting in the
+    same job.  The test projection is persisted for the fit and released.
+    """
+    from pyspark import StorageLevel
+
+    from sigmanet.plans.evaluation import score
+
+    train = examples(spark, tables_dir, "train").select("features", "target")
+    test = examples(spark, tables_dir, "test").select("features", "target", "label").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    rows = []
+
+    def on_iteration(i: int, loss: float, net: Network) -> None:
+        stats = score(spark, net, test).agg(
+            F.avg("sse").alias("mse"), F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("acc")
+        ).first()
+        rows.append((i, float(loss), stats["mse"], stats["acc"]))
+
+    try:
+        SigmoidNetwork(hiddenLayers=list(hidden), maxIter=max_iter, tol=tol, seed=seed).fitWithCallback(
+            train, on_iteration)
+    finally:
+        test.unpersist()
+    return spark.createDataFrame(rows, "iteration int, loss double, test_mse double, test_accuracy double")

@@ -114,3 +114,13 @@ def test_registry_jobs_append_next_versions(spark, sf0001, out_dir):
     assert (child["model_id"], child["version"], child["parent_id"], child["name"]) == (510, 4, 502, "digits-mlp")
     with pytest.raises(ValueError):
         TR.resume_saved_model(spark, sf0001, model_id=506, max_iter=1, out_dir=out_dir)
+
+
+def test_fit_with_validation_tracks_the_test_set(spark, sf0001):
+    from sigmanet.plans import training as TR
+    rows = TR.fit_with_validation(spark, sf0001, max_iter=5, seed=2).orderBy("iteration").collect()
+    assert [r["iteration"] for r in rows] == list(range(len(rows))) and 2 <= len(rows) <= 6
+    losses = [r["loss"] for r in rows]
+    assert all(b <= a for a, b in zip(losses, losses[1:]))
+    assert all(r["test_mse"] > 0 and 0 <= r["test_accuracy"] <= 1 for r in rows)
+    assert rows[-1]["test_mse"] < rows[0]["test_mse"]
