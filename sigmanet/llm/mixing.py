@@ -53,7 +53,7 @@ def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str], lear
     With one domain on record, all documents have it; with none, all domains are
     equally likely.
     """
-    known = labelled.where(F.col("domain").isin(domains)).select("doc_id", "domain")
+    known = labelled.where(F.col("domain").isin(domains)).select("doc_id", "domain").join(docs.select("doc_id").distinct(), "doc_id")
     sizes = {row["domain"]: row["count"] for row in known.groupBy("domain").count().collect()}
     featured = _featured(docs.select("doc_id", "text"))
     if len(sizes) < 2:
