@@ -29,7 +29,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigmanet.llm.groups import parts_for
 from sigmanet.llm.tables import saved, table
 from sigmanet.llm.texts import BYTE_VALUES, Chunk, RollingHash, chunks, mixed
 
@@ -145,7 +144,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     named like a result are replaced; all others, and ``text``, stay.
     """
     docs = docs.drop("part", "kept", "n_bytes", "n_removed", "n_spans")
-    parts = _prime(parts_for(docs))
+    # parts meet parts, so there are no more of them than shuffle partitions
+    parts = _prime(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     placed = docs.withColumn("part", F.pmod(F.col("doc_id").cast("long"), F.lit(parts)))
 
     def by_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
