@@ -1,10 +1,10 @@
 """Documents whose sets of 5-word shingles overlap by a Jaccard similarity of 0.8 or more.
 
 Two steps bring similar documents together.  Documents with equal sets become
-one.  The hash range of shingles is then cut into slots, about as many shingles
-to a slot as leaves similar sets some twenty equal slots, and each slot's
-content is a key.  (At a similarity of exactly 0.8, fewer than one pair in 10**7
-shares no slot; short sets use single shingles of an exact prefix instead.)
+one.  The hash range of shingles is then cut into slots, so that similar sets
+have a dozen or more equal slots of several shingles, and each slot's content is
+a key.  (At a similarity of exactly 0.8, about one pair in 10**5 shares no slot,
+and far fewer above it; short sets use single shingles of an exact prefix.)
 
 Inside each group an exact join with index lists decides.  Sets are ordered by
 size, and a shingle's list names the sets that have it by their positions.  A
@@ -15,6 +15,7 @@ the lists of the shingles in which the two differ, not all of its own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,42 +30,55 @@ from sigmanet.llm.texts import chunks, mixed, shingle_sets
 
 #: Least similarity, in hundredths.
 PERCENT = 80
-#: Sets up to this size use single shingles as keys.
-SHORT = 48
-EQUAL_SLOTS = 22
+#: How many equal slots two sets at the threshold share on average, at least: they share none once in e**12 times.
+EQUAL_SLOTS = 12
 
 
 @lru_cache(maxsize=None)
-def slot_bits(size: int) -> int:
-    """Into how many slots (a power of two) the hash range is cut for a set of ``size``: 0 for a short set.
+def _cut(size: int) -> tuple[int, int]:
+    """(bits, least) for sets of about ``size``: the hash range has 2**bits slots, and fuller slots than ``least`` count.
 
-    The fewest that leave ``EQUAL_SLOTS`` filled slots equal, on average, in two such sets at the threshold.
+    Slots of several shingles are preferred: a passage that many documents share
+    seldom has such a slot to itself.  (0, 0) stands for single shingles.
     """
-    if size <= SHORT:
-        return 0
-    bits = 3
-    while bits < 40:
-        fill = size / 2**bits
-        # shared and differing shingles fall into slots like rain: some shared ones and none of the others
-        union = 2 * size / (1 + PERCENT / 100)
-        shared, others = size * 2 * PERCENT / (100 + PERCENT) / 2**bits, union * (1 - PERCENT / 100) / 2**bits
-        if 2**bits * (1 - np.exp(-shared)) * np.exp(-others) >= min(EQUAL_SLOTS, 0.35 * size) or fill < 1:
-            return bits
-        bits += 1
-    return bits
+    shared, others = 2 * PERCENT / (100 + PERCENT), 2 * (100 - PERCENT) / (100 + PERCENT)
+    for least in (4, 3, 2):
+        for bits in range(2, 40):
+            fill = size / 2**bits
+            # shared and other shingles fall into slots like rain: enough shared ones, and none of the others
+            few = sum((shared * fill) ** k / math.factorial(k) for k in range(least)) * math.exp(-shared * fill)
+            if fill < 1:
+                break
+            if 2**bits * (1 - few) * math.exp(-others * fill) >= EQUAL_SLOTS:
+                return bits, least
+    return 0, 0
+
+
+@lru_cache(maxsize=None)
+def _cuts(size: int) -> set[tuple[int, int]]:
+    """The cuts of all sets that can be similar to, and not smaller than, one of ``size``.  Sizes are rounded to four bits."""
+    unit = 1 << max(0, size.bit_length() - 4)
+    return {_cut(_rounded(n)) for n in range(_rounded(size), 100 * size // PERCENT + 1, unit)}
+
+
+def _rounded(size: int) -> int:
+    unit = 1 << max(0, size.bit_length() - 4)
+    return size // unit * unit
 
 
 def candidate_keys(shingles: np.ndarray) -> np.ndarray:
     """Keys of a sorted shingle set; similar sets share some of them."""
     n = len(shingles)
     keys = []
-    # a similar set can be larger by a quarter and use the next cut
-    for bits in {slot_bits(n), slot_bits(-(-100 * n // PERCENT))} if n else ():
+    for bits, least in sorted(_cuts(n)) if n else ():
         if bits:
             slot = shingles >> np.uint64(64 - bits)
             first = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]]))
-            keys.append(mixed(np.add.reduceat(mixed(shingles), first) + slot[first] * np.uint64(2) + np.uint64(bits)))
+            content = np.add.reduceat(mixed(shingles), first)
+            full = np.diff(np.append(first, n)) >= least
+            keys.append(mixed(content + slot[first] * np.uint64(64) + np.uint64(bits))[full])
         else:
+            # two similar sets share one of their first shingles in the order of hashes
             keys.append(shingles[: n + 1 - -(-PERCENT * n // 100)])
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
