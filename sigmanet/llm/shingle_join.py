@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigmanet.llm.groups import KEYS, Union, connected, dealt, key_batch, parts_for, sharing
+from sigmanet.llm.groups import BLOCK_ROWS, KEYS, Union, connected, dealt, key_batch, parts_for, sharing
 from sigmanet.llm.tables import saved, table
 from sigmanet.llm.texts import chunks, mixed, shingle_sets
 
@@ -150,6 +150,20 @@ def _linked(cell: pa.Table) -> pa.Table:
     return pa.table({"a": ids, "b": np.concatenate(low)})
 
 
+def by_size(near: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Cuts components (id, component) of more rows than a block into bands of sizes.
+
+    A band's upper end is its lower end divided by the threshold, so a set can
+    only be similar to sets of its own band and the two next to it.  Each band
+    is compared together with the one above it.
+    """
+    rows = near.groupBy("component").count()
+    band = F.floor(F.log(F.col("n_shingles")) / math.log(100 / PERCENT)).cast("int")
+    bands = F.when(F.col("count") > BLOCK_ROWS, F.array(band - 1, band))
+    placed = near.join(rows, "component").join(sizes, "id").withColumn("band", F.explode(F.coalesce(bands, F.array(F.lit(None).cast("int")))))
+    return placed.select("id", F.when(F.col("band").isNull(), F.col("component")).otherwise(F.xxhash64("component", "band")).alias("component"))
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -172,7 +186,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     unique = filled.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     near = connected(sharing(unique.select("doc_id", "keys").mapInArrow(route, KEYS)))
-    cells = dealt(near, parts).join(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id")
+    cells = dealt(by_size(near, unique.select(F.col("doc_id").alias("id"), "n_shingles")), parts).join(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id")
     links = cells.select("cell", "component", "id", "text").groupBy("cell").applyInArrow(_linked, "a long, b long")
     found = connected(links).select(F.col("id").alias("first"), "component")
     groups = firsts.join(found, "first", "left").select("equal", F.coalesce("component", "first").alias("component_id"))

@@ -48,6 +48,14 @@ def test_similar_documents_match_brute_force(spark):
     assert shingle_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_large_components_give_the_same_groups(spark, monkeypatch):
+    texts = made_up_texts(np.random.default_rng(5))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = sorted(shingle_join.similar_documents(docs).collect())
+    monkeypatch.setattr(shingle_join, "BLOCK_ROWS", 3)
+    assert sorted(shingle_join.similar_documents(docs).collect()) == whole
+
+
 def test_join_derives_answers_like_brute_force():
     rng = np.random.default_rng(8)
     sets = []
