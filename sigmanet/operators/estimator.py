@@ -62,7 +62,7 @@ class SigmoidNetwork(Estimator, _NetworkParams):
     initialWeights = Param(Params._dummy(), "initialWeights", "starting weights, flat",
                            typeConverter=TypeConverters.toListFloat)
     numPartitions = Param(Params._dummy(), "numPartitions",
-                          "tasks per training pass (default: the cluster's task slots)",
+                          "tasks per training pass (default: the partitions of the data)",
                           typeConverter=TypeConverters.toInt)
     memory = Param(Params._dummy(), "memory", "L-BFGS correction pairs kept", typeConverter=TypeConverters.toInt)
 
@@ -77,24 +77,12 @@ class SigmoidNetwork(Estimator, _NetworkParams):
         self._set(**{k: v for k, v in kwargs.items() if v is not None})
 
     def _training_rows(self, dataset: DataFrame) -> DataFrame:
-        """The cached projection, sized to about one partition per task slot.
-
-        Every pass emits one gradient partial (P doubles) per partition, so the
-        partition count, not the data size, sets the partial volume: inputs of
-        many small splits are coalesced without a shuffle, and an input of
-        fewer partitions than slots is spread once before it is cached.
-        """
+        """The training projection, in the partitions of its plan or as many as ``numPartitions`` asks."""
         rows = dataset.select(
             F.col(self.getFeaturesCol()).alias("features"), F.col(self.getTargetCol()).alias("target")
         )
         if self.isSet(self.numPartitions):
             return rows.repartition(self.getOrDefault(self.numPartitions))
-        slots = dataset.sparkSession.sparkContext.defaultParallelism
-        current = rows.rdd.getNumPartitions()
-        if current < slots:
-            return rows.repartition(slots)
-        if current > slots:
-            return rows.coalesce(slots)
         return rows
 
     def _topology(self, rows: DataFrame) -> tuple[int, ...]:
@@ -128,7 +116,11 @@ class SigmoidNetwork(Estimator, _NetworkParams):
             topo_hint = start.topology
         else:
             weights, topo_hint = None, None
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        # counting the partitions of cached rows runs their plan at most once
+        parts, slots = cached.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+        if parts < slots and not self.isSet(self.numPartitions):
+            parts, rows = slots, cached.repartition(slots).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if start is not None:
                 from sigmanet.plans.registry import infer_topology_sizes
@@ -148,7 +140,6 @@ class SigmoidNetwork(Estimator, _NetworkParams):
                     seed = draw_seed()
                 weights = init_vector(spark, topology, seed)
             kernel.check_weights(weights, topology)
-            parts = rows.rdd.getNumPartitions()
             seen = {"n": 0}
 
             def objective(w: np.ndarray) -> tuple[float, np.ndarray]:
@@ -170,6 +161,7 @@ class SigmoidNetwork(Estimator, _NetworkParams):
             )
         finally:
             rows.unpersist()
+            cached.unpersist()
         model = SigmoidNetworkModel(Network(topology, result.x), result.history, seed, result.reason, seen["n"])
         return self._copyValues(model)
 

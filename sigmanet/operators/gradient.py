@@ -2,16 +2,9 @@
 
 Each task streams its Arrow batches through the kernel and keeps one running
 sum of the gradient (length P, the parameter count), the summed loss and the
-row count.  It emits that partial once, cut into rows of ``CHUNK`` entries.
-Sums (not means) are combined, so the result is the mean over rows weighted by
-rows, whatever the partitioning.
-
-Combining partials: with at most ``DIRECT_MERGE_LIMIT`` tasks the partials go
-straight to the driver (at most that many vectors of P doubles).  Beyond it
-they are first merged on executors: the chunk rows are shuffled by chunk id
-into ``merge_partitions`` tasks that each add up their chunks, so the driver
-receives one vector of P doubles however many tasks ran.  Partials are added
-in partition order, so a rerun on the same partitioning repeats bit for bit.
+row count.  Sums (not means) are combined, in two levels (``partials``), so the
+result is the mean over rows whatever the partitioning, and the driver receives
+about the square root of the task count in vectors.
 """
 
 from __future__ import annotations
@@ -19,28 +12,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sigmanet.operators import kernel
-
-# Entries of the gradient per partial row (64 KB of doubles).
-CHUNK = 8192
-# Up to this many tasks, partial sums are combined on the driver directly.
-DIRECT_MERGE_LIMIT = 64
-
-PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("pid", T.IntegerType()),
-        T.StructField("chunk", T.IntegerType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("loss", T.DoubleType()),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-    ]
-)
+from sigmanet.operators.partials import PARTIAL, partial_batch, summed
 
 
 @dataclass
@@ -52,146 +29,55 @@ class LossGradient:
     gradient: np.ndarray
 
 
-def _partial_batch(pid: int, n: int, loss: float, grad: np.ndarray, chunk: int) -> pa.RecordBatch:
-    total = grad.shape[0]
-    starts = list(range(0, total, chunk)) or [0]
-    k = len(starts)
-    offsets = np.array([min(s, total) for s in starts] + [total], dtype=np.int32)
-    values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(grad, type=pa.float64()))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([pid] * k, type=pa.int32()),
-            pa.array(list(range(k)), type=pa.int32()),
-            pa.array([n] + [0] * (k - 1), type=pa.int64()),
-            pa.array([loss] + [0.0] * (k - 1), type=pa.float64()),
-            values,
-        ],
-        schema=pa.schema([(f.name, t) for f, t in zip(PARTIAL_SCHEMA.fields,
-                          [pa.int32(), pa.int32(), pa.int64(), pa.float64(), pa.list_(pa.float64())])]),
-    )
-
-
-def _partial_sums(bc, topology: tuple[int, ...], chunk: int):
+def _partial_sums(bc, topology: tuple[int, ...]):
+    """Per task: the summed gradient, then the summed loss and the row count, as one vector."""
     n_in, n_out = topology[0], topology[-1]
     total = kernel.param_count(topology)
 
     def run(batches):
         layers = None
-        grad = None
-        loss = 0.0
-        n = 0
+        sums = np.zeros(total + 2, dtype=np.float64)
         for rb in batches:
             if rb.num_rows == 0:
                 continue
             if layers is None:
                 layers = kernel.unpack(bc.value, topology)
-                grad = np.zeros(total, dtype=np.float64)
             x, vx = kernel.list_to_matrix(rb.column(0), n_in, "feature vector")
             y, vy = kernel.list_to_matrix(rb.column(1), n_out, "target vector")
             if not (vx.all() and vy.all()):
                 raise ValueError("training rows must not have null features or targets")
             if np.isnan(x).any() or np.isnan(y).any():
                 raise ValueError("training rows must not hold NaN")
-            loss += kernel.loss_and_gradient(x, y, layers, grad)
-            n += x.shape[0]
-        if n:
-            yield _partial_batch(TaskContext.get().partitionId(), n, loss, grad, chunk)
+            sums[total] += kernel.loss_and_gradient(x, y, layers, sums[:total])
+            sums[total + 1] += x.shape[0]
+        if layers is not None:
+            yield partial_batch(TaskContext.get().partitionId(), sums)
 
     return run
 
 
-def _merge_chunks(batches):
-    """Add up partial rows of the same chunk (rows arrive sorted by chunk, then pid)."""
-    cur = None
-    acc = None
-    n = 0
-    loss = 0.0
-    out_chunk, out_n, out_loss, out_vals = [], [], [], []
-    for rb in batches:
-        chunks = rb.column(1).to_numpy()
-        ns = rb.column(2).to_numpy()
-        losses = rb.column(3).to_numpy()
-        vals = rb.column(4)
-        for i in range(rb.num_rows):
-            c = int(chunks[i])
-            v = np.asarray(vals[i].values.to_numpy(zero_copy_only=False), dtype=np.float64)
-            if c != cur:
-                if cur is not None:
-                    out_chunk.append(cur), out_n.append(n), out_loss.append(loss), out_vals.append(acc)
-                cur, acc, n, loss = c, v.copy(), 0, 0.0
-            else:
-                acc += v
-            n += int(ns[i])
-            loss += float(losses[i])
-    if cur is not None:
-        out_chunk.append(cur), out_n.append(n), out_loss.append(loss), out_vals.append(acc)
-    if out_chunk:
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([0] * len(out_chunk), type=pa.int32()),
-                pa.array(out_chunk, type=pa.int32()),
-                pa.array(out_n, type=pa.int64()),
-                pa.array(out_loss, type=pa.float64()),
-                pa.array([a.tolist() for a in out_vals], type=pa.list_(pa.float64())),
-            ],
-            names=[f.name for f in PARTIAL_SCHEMA.fields],
-        )
-
-
-def _combine(table: pa.Table, total: int, chunk: int) -> tuple[int, float, np.ndarray]:
-    pid = table.column("pid").to_numpy()
-    chunks = table.column("chunk").to_numpy()
-    ns = table.column("n").to_numpy()
-    losses = table.column("loss").to_numpy()
-    vals = table.column("values")
-    order = np.lexsort((chunks, pid))
-    grad = np.zeros(total, dtype=np.float64)
-    n = 0
-    loss = 0.0
-    for i in order:
-        c = int(chunks[i])
-        v = np.asarray(vals[int(i)].values.to_numpy(zero_copy_only=False), dtype=np.float64)
-        grad[c * chunk : c * chunk + v.shape[0]] += v
-        n += int(ns[i])
-        loss += float(losses[i])
-    return n, loss, grad
-
-
-def partial_sums(df: DataFrame, bc, topology: tuple[int, ...], features: str = "features",
-                 target: str = "target", chunk: int = CHUNK) -> DataFrame:
-    """One partial row per (task, chunk): the lazy Spark side of a gradient pass."""
-    return df.select(features, target).mapInArrow(_partial_sums(bc, tuple(topology), chunk), PARTIAL_SCHEMA)
-
-
 def loss_and_gradient(df: DataFrame, weights: np.ndarray, topology: tuple[int, ...], features: str = "features",
-                      target: str = "target", num_partitions: int | None = None,
-                      merge_partitions: int = 16, chunk: int = CHUNK) -> LossGradient:
+                      target: str = "target", num_partitions: int | None = None) -> LossGradient:
     """Mean half squared error and its gradient over every row of ``df``.
 
-    ``num_partitions`` is the partition count of ``df`` if the caller knows
-    it (saves a lookup per pass).  Raises ValueError on an empty table.
+    ``num_partitions`` is the partition count of ``df``, if the caller knows
+    it; it only sizes the first level of the sum.  Raises ValueError on an
+    empty table.
     """
     spark = df.sparkSession
     topology = tuple(int(t) for t in topology)
     weights = np.ascontiguousarray(weights, dtype=np.float64)
     kernel.check_weights(weights, topology)
-    total = weights.shape[0]
     bc = spark.sparkContext.broadcast(weights)
     try:
-        partials = partial_sums(df, bc, topology, features, target, chunk)
-        parts = num_partitions if num_partitions is not None else df.rdd.getNumPartitions()
-        if parts > DIRECT_MERGE_LIMIT:
-            partials = (
-                partials.repartition(merge_partitions, "chunk")
-                .sortWithinPartitions("chunk", "pid")
-                .mapInArrow(_merge_chunks, PARTIAL_SCHEMA)
-            )
-        n, loss, grad = _combine(partials.toArrow(), total, chunk)
+        partials = df.select(features, target).mapInArrow(_partial_sums(bc, topology), PARTIAL)
+        sums = summed(partials, num_partitions or spark.sparkContext.defaultParallelism)
     finally:
         bc.destroy()
-    if n == 0:
+    if sums is None:
         raise ValueError("the training table is empty")
-    return LossGradient(n, loss / n, grad / n)
+    n = int(sums[-1])
+    return LossGradient(n, float(sums[-2] / n), sums[:-2] / n)
 
 
 def gradient_table(spark, result: LossGradient) -> DataFrame:

@@ -18,21 +18,25 @@ def partial_batch(part: int, sums: np.ndarray) -> pa.RecordBatch:
 
 
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["part"])
-    if rows:
-        total = sum(np.frombuffer(row["sums"]) for row in rows)
-        yield partial_batch(rows[0]["part"], total)
+    first = total = None
+    for batch in batches:
+        for part, sums in zip(batch["part"].to_pylist(), batch["sums"]):
+            own = np.frombuffer(sums.as_buffer())
+            first, total = (part, own.copy()) if total is None else (first, total + own)
+    if total is not None:
+        yield partial_batch(first, total)
 
 
 def summed(partials: DataFrame, tasks: int) -> np.ndarray | None:
     """The sum of all rows of ``partials`` (schema ``PARTIAL``), None without rows.
 
     ``tasks`` is about how many rows there are.  Groups of neighbouring parts,
-    as many as the square root of that, are added on executors first, so no task
-    and not the driver holds more than that many vectors.  Parts are added in
-    their order: reruns repeat to the last bit.
+    as many as the square root of that, are added on executors first, one vector
+    at a time, and the driver adds their sums.  Parts are added in their order:
+    reruns repeat to the last bit.
     """
     groups = max(1, math.isqrt(tasks))
-    sums = partials.repartition(groups, (partials["part"] * groups / max(tasks, 1)).cast("long")).mapInArrow(_added, PARTIAL)
+    sums = partials.repartition(groups, (partials["part"] * groups / max(tasks, 1)).cast("long"))
+    sums = sums.sortWithinPartitions("part").mapInArrow(_added, PARTIAL)
     rows = sorted(sums.collect(), key=lambda row: row["part"])
     return sum(np.frombuffer(bytes(row["sums"])) for row in rows) if rows else None

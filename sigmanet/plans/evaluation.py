@@ -92,14 +92,18 @@ def per_class_metrics(spark: SparkSession, tables_dir: str, model_id: int = DEFA
     """
     s = scored_examples(spark, tables_dir, model_id)
     cells = s.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("n"), F.sum("sse").alias("sse_sum"))
-    by_true = cells.groupBy(F.col("label").alias("class_id")).agg(
-        F.sum("n").alias("n_true"),
-        F.sum(F.when(F.col("label") == F.col("predicted"), F.col("n")).otherwise(0)).alias("correct"),
-        F.sum("sse_sum").alias("sse_sum"),
+    # each cell counts once for its true class and once for the predicted one
+    sides = cells.select("*", F.explode(F.array(F.struct(F.col("label").alias("class_id"), F.lit(True).alias("true")),
+                                                F.struct(F.col("predicted").alias("class_id"), F.lit(False).alias("true")))).alias("side"))
+    true = F.col("side.true")
+    folded = sides.groupBy("side.class_id").agg(
+        F.sum(F.when(true, F.col("n"))).alias("n_true"),
+        F.sum(F.when(true & (F.col("label") == F.col("predicted")), F.col("n"))).alias("correct"),
+        F.sum(F.when(true, F.col("sse_sum"))).alias("sse_sum"),
+        F.sum(F.when(~true, F.col("n"))).alias("n_pred"),
     )
-    by_pred = cells.groupBy(F.col("predicted").alias("class_id")).agg(F.sum("n").alias("n_pred"))
     all_classes = spark.range(classes).select(F.col("id").cast("int").alias("class_id"))
-    joined = all_classes.join(by_true, "class_id", "left").join(by_pred, "class_id", "left")
+    joined = all_classes.join(folded, "class_id", "left")
     n_true = F.coalesce("n_true", F.lit(0)).cast("bigint")
     n_pred = F.coalesce("n_pred", F.lit(0)).cast("bigint")
     correct = F.coalesce("correct", F.lit(0)).cast("bigint")

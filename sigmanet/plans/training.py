@@ -24,7 +24,7 @@ from sigmanet.operators.gradient import loss_and_gradient
 from sigmanet.operators.network import Network, check_inputs, load_network
 from sigmanet.plans.examples import examples
 from sigmanet.plans.targets import curate
-from sigmanet.session import job_dir, run_id
+from sigmanet.session import job_dir
 from sigmanet.sources.tables import NET_MODELS, read_table
 
 DIGIT_HIDDEN = (100,)
@@ -84,10 +84,8 @@ def _registry(spark: SparkSession, tables_dir: str, registry_dir: str) -> DataFr
 
 
 def _registry_dir(spark: SparkSession, tables_dir: str, out_dir: str | None) -> str:
-    """Where added models go: ``<out_dir>/models``, kept across runs, or a new registry for this run."""
-    if out_dir:
-        return f"{out_dir.rstrip('/')}/models"
-    return f"{job_dir(spark, 'model_registry', tables_dir)}/{run_id()}/models"
+    """Where added models go, kept across runs: ``<out_dir>/models``, or one registry per set of tables."""
+    return f"{job_dir(spark, 'model_registry', tables_dir, out_dir)}/models"
 
 
 def _register(spark: SparkSession, tables_dir: str, registry_dir: str, name: str, net: Network,
@@ -109,8 +107,8 @@ def train_and_register_model(spark: SparkSession, tables_dir: str, name: str = "
                              out_dir: str | None = None) -> DataFrame:
     """Train on all training examples and append the network as the next version of ``name``.
 
-    The new row is appended to ``<out_dir>/models`` (a new registry for the
-    run when no folder is given); existing rows are never rewritten.  The
+    The new row is appended to ``<out_dir>/models`` (by default, one registry
+    per set of tables); existing rows are never rewritten.  The
     version counts the saved models and those already added to that registry.
     Returns the added row.
     """
@@ -126,9 +124,11 @@ def resume_saved_model(spark: SparkSession, tables_dir: str, model_id: int = 502
                        tol: float = 1e-4, out_dir: str | None = None) -> DataFrame:
     """Continue a saved digit network on the training examples and register the result as its child."""
     registry_dir = _registry_dir(spark, tables_dir, out_dir)
-    parent = load_network(spark, tables_dir, model_id)
+    saved = _registry(spark, tables_dir, registry_dir).where(F.col("model_id") == model_id).first()
+    if saved is None:
+        raise ValueError(f"no saved network with model_id {model_id}")
+    parent, name = Network(tuple(saved["topology"]), np.asarray(saved["weights"])), saved["name"]
     check_inputs(parent, 784)
-    name = read_table(spark, tables_dir, "net_models").where(F.col("model_id") == model_id).select("name").first()[0]
     train = examples(spark, tables_dir, "train").select("features", "target")
     est = SigmoidNetwork(hiddenLayers=list(parent.topology[1:-1]), maxIter=max_iter, tol=tol)
     model = est.resume(SigmoidNetworkModel(parent), train)

@@ -30,7 +30,8 @@ def work_root(spark: SparkSession) -> str:
 
 def run_id() -> str:
     """Sortable unique name for one run's output folder."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    now = time.time_ns()
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9)) + f"{now % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def job_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | None = None) -> str:
@@ -43,7 +44,7 @@ def job_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | None
     """
     if out_dir:
         return out_dir.rstrip("/")
-    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
+    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
     return os.path.join(work_root(spark), job, key)
 
 

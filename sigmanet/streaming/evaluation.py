@@ -52,7 +52,11 @@ def start_windowed_error(spark: SparkSession, lines: DataFrame, net, table_dir:
     out = windowed_error(spark, lines, net, max_delay)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        snapshots.upsert(batch.sparkSession, table_dir, batch, ["window_start"])
+        batch = batch.persist()
+        try:
+            snapshots.upsert(batch.sparkSession, table_dir, batch, ["window_start"])
+        finally:
+            batch.unpersist()
 
     return (
         out.writeStream.outputMode("update").foreachBatch(upsert)
@@ -61,7 +65,7 @@ def start_windowed_error(spark: SparkSession, lines: DataFrame, net, table_dir:
 
 
 def stream_windowed_test_error(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL,
-                               out_dir: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+                               out_dir: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Hourly test error of a saved network over the landed lines; windows already final are returned."""
     base = stream_dir(spark, "stream_windowed_test_error", tables_dir, out_dir)
     net = digit_network(spark, tables_dir, model_id)

@@ -63,7 +63,7 @@ def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def stream_ingest_digit_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                              files_per_trigger: int | None = 1) -> DataFrame:
+                              files_per_trigger: int | None = None) -> DataFrame:
     """Run the ingest stream over everything landed so far and return the examples table.
 
     The table and checkpoint live in ``<out>``; a rerun with the same folder

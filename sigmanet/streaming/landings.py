@@ -36,10 +36,23 @@ def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
 
 def _ordered(rows: pd.DataFrame) -> pd.DataFrame:
     """Rows by line_no, then landed_at, then line_id."""
-    order = np.lexsort((rows["line_id"].to_numpy(), rows["landed_at"].to_numpy(), rows["line_no"].to_numpy()))
+    order = np.lexsort((rows["_id"].to_numpy(), rows["_at"].to_numpy(), rows["line_no"].to_numpy()))
     return rows.iloc[order].reset_index(drop=True)
 
 
+def _as_text(lines: DataFrame) -> DataFrame:
+    """Numbers and times that pandas would round or shift, as text; the sort keys stay numbers."""
+    exact = {"bigint": lambda c: c.cast("string"), "timestamp": lambda c: F.unix_micros(c).cast("string")}
+    return lines.select(
+        *[exact[kind](F.col(name)).alias(name) if kind in exact else F.col(name) for name, kind in lines.dtypes],
+        F.coalesce(F.unix_micros("landed_at"), F.lit(0)).alias("_at"), F.coalesce("line_id", F.lit(0)).alias("_id"))
+
+
+def _as_before(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    back = {"timestamp": lambda c: F.timestamp_micros(c.cast("bigint"))}
+    return lines.select([back.get(f.dataType.simpleString(), lambda c, f=f: c.cast(f.dataType))(F.col(f.name)).alias(f.name) for f in schema.fields])
+
+
 def _bucketed(lines: DataFrame):
     return lines.withColumn("_bucket", F.floor(F.col("line_no") / BUCKET_LINES)).groupBy("source_file", "_bucket")
 
@@ -50,8 +63,9 @@ def _loaded(state: GroupState) -> set[int]:
 
 def first_landings_stream(lines: DataFrame) -> DataFrame:
     """Only the first landing of each (source_file, line_no), emitted once, across micro-batches."""
-    schema = lines.schema
-    names = [f.name for f in schema.fields]
+    schema, lines = lines.schema, _as_text(lines)
+    carried = T.StructType(lines.schema.fields[:-2])
+    names = carried.names
 
     def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = _rows(batches)
@@ -65,14 +79,16 @@ def first_landings_stream(lines: DataFrame) -> DataFrame:
             state.update((sorted(loaded | set(int(v) for v in new["line_no"])),))
             yield new[names]
 
-    return _bucketed(lines).applyInPandasWithState(keep_first, schema, STATE_SCHEMA, "append",
-                                                   GroupStateTimeout.NoTimeout)
+    first = _bucketed(lines).applyInPandasWithState(keep_first, carried, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return _as_before(first, schema)
 
 
 def flag_relandings_stream(lines: DataFrame) -> DataFrame:
     """Every landing with ``relanded``: true when its (source_file, line_no) landed before."""
-    schema = T.StructType(lines.schema.fields + [T.StructField("relanded", T.BooleanType())])
-    names = [f.name for f in schema.fields]
+    relanded = T.StructField("relanded", T.BooleanType())
+    schema, lines = T.StructType([*lines.schema.fields, relanded]), _as_text(lines)
+    carried = T.StructType([*lines.schema.fields[:-2], relanded])
+    names = carried.names
 
     def flag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = _rows(batches)
@@ -84,4 +100,5 @@ def flag_relandings_stream(lines: DataFrame) -> DataFrame:
         state.update((sorted(loaded | set(int(v) for v in rows["line_no"])),))
         yield rows.assign(relanded=relanded)[names]
 
-    return _bucketed(lines).applyInPandasWithState(flag, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    flagged = _bucketed(lines).applyInPandasWithState(flag, carried, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return _as_before(flagged, schema)

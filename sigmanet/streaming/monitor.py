@@ -50,7 +50,7 @@ def daily_report(rows: DataFrame) -> DataFrame:
 
 
 def stream_landing_lag_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                             files_per_trigger: int | None = 1) -> DataFrame:
+                             files_per_trigger: int | None = None) -> DataFrame:
     """Per landing day (UTC): lines, re-landings, lines landed over a day after capture, largest lag."""
     base = stream_dir(spark, "stream_landing_lag_daily", tables_dir, out_dir)
     lines = read_stream(spark, tables_dir, "digit_lines", files_per_trigger)

@@ -1,7 +1,8 @@
 """Continuous scoring of sparse pixel requests with the saved network each one names.
 
-Retries are identical copies, so the stream drops repeated request ids within
-a watermark on the arrival time (bounded state); each request is densified,
+Retries are identical copies, so the stream keeps the first of each request id,
+however late another arrives.  The state is the ids seen so far; large volumes
+call for the RocksDB state store.  Each request is densified,
 checked and scored by the same expressions as the batch backfill
 (``plans.requests``), with the saved networks broadcast once per query.
 Results are appended to an exactly-once Parquet sink.
@@ -19,9 +20,9 @@ from sigmanet.sources.tables import read_stream, read_table
 
 
 def start_scoring(spark: SparkSession, requests: DataFrame, models: DataFrame, table_dir: str,
-                  checkpoint_dir: str, retry_window: str = "1 day") -> StreamingQuery:
+                  checkpoint_dir: str) -> StreamingQuery:
     nets = load_registry_networks(spark, models)
-    distinct = requests.withWatermark("received_at", retry_window).dropDuplicatesWithinWatermark(["request_id"])
+    distinct = requests.dropDuplicates(["request_id"])
     results = score_requests(spark, distinct, models, nets).select(*RESULT_COLUMNS)
     return (
         results.writeStream.format("parquet").outputMode("append")
@@ -30,7 +31,7 @@ def start_scoring(spark: SparkSession, requests: DataFrame, models: DataFrame, t
 
 
 def stream_score_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          files_per_trigger: int | None = 1) -> DataFrame:
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Score every request that arrived so far; returns the results table (one row per request)."""
     base = stream_dir(spark, "stream_score_requests", tables_dir, out_dir)
     requests = read_stream(spark, tables_dir, "score_requests", files_per_trigger)

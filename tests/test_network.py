@@ -53,14 +53,13 @@ def test_golden_loss_and_gradient_on_any_partitioning(spark):
         assert np.allclose(r.gradient, GOLDEN_GRADIENT, atol=1e-8)
 
 
-def test_partials_merged_on_executors_equal_direct_merge(spark, monkeypatch):
-    df = golden_frame(spark, 6)
-    direct = G.loss_and_gradient(df, GOLDEN.weights, GOLDEN.topology)
-    monkeypatch.setattr(G, "DIRECT_MERGE_LIMIT", 2)
-    merged = G.loss_and_gradient(df, GOLDEN.weights, GOLDEN.topology, chunk=5, merge_partitions=3)
-    assert merged.n == direct.n
-    assert abs(merged.loss - direct.loss) < 1e-15
-    assert np.allclose(merged.gradient, direct.gradient, rtol=1e-12, atol=1e-15)
+def test_sums_meet_in_two_levels(spark):
+    df = golden_frame(spark, 24)
+    few = G.loss_and_gradient(df, GOLDEN.weights, GOLDEN.topology, num_partitions=1)
+    many = G.loss_and_gradient(df, GOLDEN.weights, GOLDEN.topology, num_partitions=24)
+    assert many.n == few.n == 4
+    assert abs(many.loss - few.loss) < 1e-15
+    assert np.allclose(many.gradient, few.gradient, rtol=1e-12, atol=1e-15)
 
 
 def embedding_frame(spark, tables, classes=10):

@@ -21,3 +21,18 @@ def test_default_folders_are_keyed_by_source(spark, tmp_path):
     b = job_dir(spark, "job", "/data/two")
     assert a != b and a == job_dir(spark, "job", "/data/one/")
     assert job_dir(spark, "job", "/data/one", str(tmp_path)) == str(tmp_path)
+
+
+def test_an_empty_result_replaces_the_rows_before(spark, tmp_path):
+    base = str(tmp_path / "table")
+    rows = spark.createDataFrame([(1, "a")], "k int, v string")
+    snapshots.replace(spark, base, rows)
+    empty = snapshots.replace(spark, base, rows.limit(0))
+    assert empty.schema == rows.schema and empty.count() == 0
+    assert snapshots.read_latest(spark, base).count() == 0
+
+
+def test_the_latest_of_quick_writes_is_the_last(spark, tmp_path):
+    base = str(tmp_path / "table")
+    written = [snapshots.append_snapshot(spark.range(1), base) for _ in range(4)]
+    assert written == sorted(written) and snapshots.latest_snapshot(spark, base) == written[-1]
