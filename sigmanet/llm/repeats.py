@@ -37,7 +37,7 @@ GRAM = 16
 
 #: Packed stretches: windows start at ``start`` to ``start + span`` of the document.
 STRETCHES = "part long, keys binary, ids binary, starts binary, spans binary"
-TYPES = {"keys": "<u8", "ids": "<i8", "starts": "<i4", "spans": "<i4"}
+TYPES = {"keys": "<u8", "ids": "<i8", "starts": "<i4", "spans": "u1"}
 
 
 def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.Table:
@@ -176,7 +176,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def cut(texts: pa.Table, rows: pa.Table) -> pa.Table:
         """The bytes of stretches to compare, packed by gram."""
         keys, ids, starts, spans = _unpacked(rows, "keys", "ids", "starts", "spans")
-        part = (keys % np.uint64(parts)).astype(np.int64)
+        part = (keys % np.uint64(3 * parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         packed = _packed(part, ids=ids, starts=starts, spans=spans)
         texts = texts.sort_by("doc_id").combine_chunks()
@@ -186,7 +186,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         places = np.frombuffer(column.buffers()[1], np.int64)[column.offset :]
         data, sizes = np.frombuffer(column.buffers()[2] or b"", np.uint8), spans[order].astype(np.int64) + LENGTH
         found = data[_spread(places[own] + starts[order], sizes)] if len(own) else data[:0]
-        edges = np.cumsum([0, *(sum(np.frombuffer(x, "<i4").tolist()) + len(x) // 4 * LENGTH for x in packed["spans"].to_pylist())])
+        edges = np.cumsum([0, *(int(np.frombuffer(x, TYPES["spans"]).sum(dtype=np.int64)) + len(x) * LENGTH for x in packed["spans"].to_pylist())])
         return packed.append_column("texts", pa.array([found[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary()))
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -228,9 +228,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             texts = texts.append_column(name, pa.array(values, pa.binary() if name == "kept" else pa.int64()))
         return texts.drop_columns(["part"])
 
-    texts = placed.select("part", F.col("doc_id").cast("long").alias("doc_id"), "text")
-    met = saved(texts.select("doc_id", "text").mapInArrow(by_gram, STRETCHES).groupBy("part").applyInArrow(settle, f"{STRETCHES}, settled boolean"), "stretches")
-    edges = texts.groupBy("part").cogroup(met.where("not settled").groupBy("part")).applyInArrow(cut, "part long, ids binary, starts binary, spans binary, texts binary")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    met = saved(texts.mapInArrow(by_gram, STRETCHES).groupBy("part").applyInArrow(settle, f"{STRETCHES}, settled boolean"), "stretches")
+    # both steps that need the texts take the same columns, so these are shuffled once
+    edges = placed.groupBy("part").cogroup(met.where("not settled").groupBy("part")).applyInArrow(cut, "part long, ids binary, starts binary, spans binary, texts binary")
     more = edges.groupBy("part").applyInArrow(compare, "part long, ids binary, starts binary, spans binary")
     repeated = met.where("settled").select("part", "ids", "starts", "spans").union(more)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
