@@ -31,7 +31,7 @@ BUCKET_BITS = 16
 DIMENSIONS = 16
 EPOCHS = 6
 #: About how many labelled texts of each language are learnt from.
-TEXTS_PER_LANGUAGE = 1500
+TEXTS_PER_LANGUAGE = 700
 UNKNOWN = "und"
 #: A text whose likeliest language has less probability than this is rejected.
 LEAST_SCORE = 0.35

@@ -103,7 +103,7 @@ def mixed_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     now = there
     while len(steps) < STEPS:
         surplus = [(n - total * w) / have if have else 0.0 for n, w, have in zip(now, weights, there)]
-        if max(map(abs, surplus)) < TOLERANCE or steps and max(abs(a - b) for a, b in zip(surplus, steps[-1])) < TOLERANCE / 10:
+        if max(map(abs, surplus)) < TOLERANCE or steps and max(abs(a - b) for a, b in zip(surplus, steps[-1])) < TOLERANCE:
             break
         steps.append(surplus)
         now = expected(_rate(steps))
