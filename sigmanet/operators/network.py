@@ -66,16 +66,10 @@ class Network:
 
 
 def load_network(spark: SparkSession, tables_dir: str, model_id: int) -> Network:
-    """Read one saved network from ``net_models``; a weight count that does not fit fails."""
-    from sigmanet.sources.tables import read_table
-
-    rows = (
-        read_table(spark, tables_dir, "net_models")
-        .where(F.col("model_id") == int(model_id))
-        .select("topology", "weights")
-        .limit(2)
-        .toArrow()
-    )
+    """Read one saved or registered network; a weight count that does not fit fails."""
+    from sigmanet.sources.models import saved_model
+
+    rows = saved_model(spark, tables_dir, model_id).select("topology", "weights").limit(2).toArrow()
     if rows.num_rows == 0:
         raise ValueError(f"no saved network with model_id {model_id}")
     if rows.num_rows > 1:

@@ -1,14 +1,11 @@
 """Data profiles of landed lines and examples: counts, balance, widths, pixels, overlap.
 
-All are grouped aggregations with map-side partials.  Identity of images is
-tested on the exact feature vector (``array<double>`` equality); grouping on
-the array itself keeps the test exact, and a hash of it is only used where an
-estimate is asked for.
+All are grouped aggregations with map-side partials.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigmanet.functions import lines as L
@@ -62,35 +59,23 @@ def pixel_position_stats(spark: SparkSession, tables_dir: str, width: int = L.IM
 def train_test_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Images present in both splits, with the smallest line_id and count per split.
 
-    Two phases so that feature vectors (6 KB each) only cross the network
-    for candidates: first every example is reduced to a 64-bit hash of its
-    vector and the hashes seen in both splits are found (small rows, folded
-    map-side, so a hot image costs nothing extra); then only examples with
-    such a hash are grouped by the exact vector, which makes the result
-    exact whatever the hash collisions.
+    An image is known by the SHA-256 digest of its vector, so no vector (6 KB)
+    crosses the network, lines are parsed once, and copies of a hot image are
+    folded before the shuffle.
     """
-    ex = examples(spark, tables_dir).select("line_id", "split", "features", "label").withColumn(
-        "h", F.xxhash64("features"))
-    shared = ex.groupBy("h").agg(
-        F.max((F.col("split") == "train").cast("int")).alias("in_train"),
-        F.max((F.col("split") == "test").cast("int")).alias("in_test"),
-    ).where("in_train = 1 AND in_test = 1").select("h")
-    candidates = ex.join(shared, "h", "left_semi")
-    per_split = candidates.groupBy("features", "split").agg(
-        F.min("line_id").alias("first_id"), F.count(F.lit(1)).alias("n"),
-        F.min("label").alias("lo"), F.max("label").alias("hi"),
-    )
-    per_image = per_split.groupBy("features").agg(
-        F.min(F.when(F.col("split") == "train", F.col("first_id"))).alias("train_line_id"),
-        F.min(F.when(F.col("split") == "test", F.col("first_id"))).alias("test_line_id"),
-        F.sum(F.when(F.col("split") == "train", F.col("n")).otherwise(0)).alias("n_train"),
-        F.sum(F.when(F.col("split") == "test", F.col("n")).otherwise(0)).alias("n_test"),
-        (F.min("lo") == F.max("hi")).alias("labels_agree"),
-    )
-    return per_image.where(F.col("train_line_id").isNotNull() & F.col("test_line_id").isNotNull()).select(
-        "train_line_id", "test_line_id", F.col("n_train").cast("bigint"), F.col("n_test").cast("bigint"),
-        "labels_agree",
+    # adding 0.0 turns -0.0 into 0.0, which is the same pixel
+    pixels = F.transform("features", lambda x: (x + F.lit(0.0)).cast("string"))
+    ex = examples(spark, tables_dir).select("line_id", "split", "label", F.sha2(F.array_join(pixels, ","), 256).alias("image"))
+
+    def of(split: str, column: str) -> Column:
+        return F.when(F.col("split") == split, F.col(column))
+
+    per_image = ex.groupBy("image").agg(
+        F.min(of("train", "line_id")).alias("train_line_id"), F.min(of("test", "line_id")).alias("test_line_id"),
+        F.count(of("train", "split")).alias("n_train"), F.count(of("test", "split")).alias("n_test"),
+        (F.min("label") == F.max("label")).alias("labels_agree"),
     )
+    return per_image.where("n_train > 0 AND n_test > 0").drop("image")
 
 
 def approx_distinct_images(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

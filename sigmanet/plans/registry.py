@@ -16,6 +16,7 @@ from sigmanet.plans.examples import EXAMPLES_CTES
 from sigmanet.operators.network import Network, load_network
 from sigmanet.session import job_dir
 from sigmanet.sources import snapshots
+from sigmanet.sources.models import saved_model
 from sigmanet.sources.tables import read_table
 
 WEIGHT_COLUMNS = ["pos", "layer", "src", "dst", "is_bias", "weight"]
@@ -117,7 +118,7 @@ def network_table(spark: SparkSession, net: Network) -> DataFrame:
 def _fitting_model(spark: SparkSession, tables_dir: str, model_id: int) -> DataFrame:
     """The registry row of ``model_id``; fails when it is missing or its weights do not fit."""
     load_network(spark, tables_dir, model_id)
-    return registry(spark, tables_dir).where(F.col("model_id") == int(model_id))
+    return saved_model(spark, tables_dir, model_id)
 
 
 def weights_table(spark: SparkSession, tables_dir: str, model_id: int = 502) -> DataFrame:

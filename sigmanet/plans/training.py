@@ -13,7 +13,7 @@ import datetime as dt
 import time
 
 import numpy as np
-from pyspark.errors import AnalysisException
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +24,7 @@ from sigmanet.operators.gradient import loss_and_gradient
 from sigmanet.operators.network import Network, check_inputs, load_network
 from sigmanet.plans.examples import examples
 from sigmanet.plans.targets import curate
-from sigmanet.session import job_dir
+from sigmanet.sources.models import registered_models, registry_dir, saved_model
 from sigmanet.sources.tables import NET_MODELS, read_table
 
 DIGIT_HIDDEN = (100,)
@@ -56,7 +56,7 @@ def train_from_weights(spark: SparkSession, tables_dir: str, model_id: int = 503
 
     Weights that do not fit the data's topology fail before any training pass.
     """
-    rows = read_table(spark, tables_dir, "net_models").where(F.col("model_id") == model_id).select("weights").first()
+    rows = saved_model(spark, tables_dir, model_id).select("weights").first()
     if rows is None:
         raise ValueError(f"no saved network with model_id {model_id}")
     train = examples(spark, tables_dir, "train").select("features", "target")
@@ -73,24 +73,14 @@ def resume_training(spark: SparkSession, tables_dir: str, model_id: int = 502, m
     return loss_history(spark, est.resume(start, data))
 
 
-def _registry(spark: SparkSession, tables_dir: str, registry_dir: str) -> DataFrame:
-    """Saved networks plus those this library registered in ``registry_dir``."""
-    saved = read_table(spark, tables_dir, "net_models")
-    try:
-        added = spark.read.schema(NET_MODELS).parquet(registry_dir)
-    except AnalysisException:
-        return saved
-    return saved.unionByName(added)
-
-
-def _registry_dir(spark: SparkSession, tables_dir: str, out_dir: str | None) -> str:
-    """Where added models go, kept across runs: ``<out_dir>/models``, or one registry per set of tables."""
-    return f"{job_dir(spark, 'model_registry', tables_dir, out_dir)}/models"
+def _registry(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Saved networks plus those registered in ``folder``."""
+    return read_table(spark, tables_dir, "net_models").unionByName(registered_models(spark, folder))
 
 
-def _register(spark: SparkSession, tables_dir: str, registry_dir: str, name: str, net: Network,
+def _register(spark: SparkSession, tables_dir: str, folder: str, name: str, net: Network,
               parent_id: int | None, seed: int | None, max_iter: int, tol: float) -> DataFrame:
-    reg = _registry(spark, tables_dir, registry_dir)
+    reg = _registry(spark, tables_dir, folder)
     top = reg.agg(F.max("model_id").alias("max_id"),
                   F.max(F.when(F.col("name") == name, F.col("version"))).alias("max_version")).first()
     model_id = int(top["max_id"] or 0) + 1
@@ -98,8 +88,8 @@ def _register(spark: SparkSession, tables_dir: str, registry_dir: str, name: str
     row = (model_id, name, version, list(net.topology), net.weights.tolist(), parent_id, seed,
            dt.datetime.now(dt.timezone.utc), int(max_iter), float(tol))
     new = spark.createDataFrame([row], NET_MODELS)
-    new.write.mode("append").parquet(registry_dir)
-    return spark.read.schema(NET_MODELS).parquet(registry_dir).where(F.col("model_id") == model_id)
+    new.write.mode("append").parquet(folder)
+    return spark.read.schema(NET_MODELS).parquet(folder).where(F.col("model_id") == model_id)
 
 
 def train_and_register_model(spark: SparkSession, tables_dir: str, name: str = "digits-mlp", hidden=DIGIT_HIDDEN,
@@ -112,10 +102,10 @@ def train_and_register_model(spark: SparkSession, tables_dir: str, name: str = "
     version counts the saved models and those already added to that registry.
     Returns the added row.
     """
-    registry_dir = _registry_dir(spark, tables_dir, out_dir)
+    folder = registry_dir(spark, tables_dir, out_dir)
     train = examples(spark, tables_dir, "train").select("features", "target")
     model = fit(train, hidden, max_iter, tol, seed)
-    added = _register(spark, tables_dir, registry_dir, name, model.network, None, model.seed, max_iter, tol)
+    added = _register(spark, tables_dir, folder, name, model.network, None, model.seed, max_iter, tol)
     return added.select("model_id", "name", "version", "topology", "weights", "parent_id", "seed", "created_at",
                         "max_iter", "tol")
 
@@ -123,8 +113,8 @@ def train_and_register_model(spark: SparkSession, tables_dir: str, name: str = "
 def resume_saved_model(spark: SparkSession, tables_dir: str, model_id: int = 502, max_iter: int = 50,
                        tol: float = 1e-4, out_dir: str | None = None) -> DataFrame:
     """Continue a saved digit network on the training examples and register the result as its child."""
-    registry_dir = _registry_dir(spark, tables_dir, out_dir)
-    saved = _registry(spark, tables_dir, registry_dir).where(F.col("model_id") == model_id).first()
+    folder = registry_dir(spark, tables_dir, out_dir)
+    saved = _registry(spark, tables_dir, folder).where(F.col("model_id") == model_id).first()
     if saved is None:
         raise ValueError(f"no saved network with model_id {model_id}")
     parent, name = Network(tuple(saved["topology"]), np.asarray(saved["weights"])), saved["name"]
@@ -132,7 +122,7 @@ def resume_saved_model(spark: SparkSession, tables_dir: str, model_id: int = 502
     train = examples(spark, tables_dir, "train").select("features", "target")
     est = SigmoidNetwork(hiddenLayers=list(parent.topology[1:-1]), maxIter=max_iter, tol=tol)
     model = est.resume(SigmoidNetworkModel(parent), train)
-    added = _register(spark, tables_dir, registry_dir, name, model.network, int(model_id), None, max_iter, tol)
+    added = _register(spark, tables_dir, folder, name, model.network, int(model_id), None, max_iter, tol)
     return added.select("model_id", "name", "version", "topology", "weights", "parent_id", "created_at",
                         "max_iter", "tol")
 
@@ -258,8 +248,6 @@ def throughput(spark: SparkSession, data: DataFrame, hidden=DIGIT_HIDDEN, passes
     """Seconds per gradient pass and per fit on ``data`` (features, target), with rows and parameters."""
     from sigmanet.operators.init import init_vector
     from sigmanet.plans.registry import infer_topology_sizes
-    from pyspark import StorageLevel
-
     rows = data.select("features", "target").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         topology = tuple(infer_topology_sizes(rows, list(hidden)))
@@ -295,8 +283,6 @@ def fit_with_validation(spark: SparkSession, tables_dir: str, hidden=DIGIT_HIDDE
     squared error and accuracy at those weights, to see over-fitting in the
     same job.  The test projection is persisted for the fit and released.
     """
-    from pyspark import StorageLevel
-
     from sigmanet.plans.evaluation import score
 
     train = examples(spark, tables_dir, "train").select("features", "target")
