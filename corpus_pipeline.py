@@ -20,9 +20,10 @@ def identified_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near duplicates."""
+    """Keeps the first document of each group of near duplicates, and documents without a doc_id."""
     groups = shingle_join.similar_documents(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    firsts = docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    return firsts.unionByName(docs.where("doc_id is null"))
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -112,10 +112,10 @@ def mixed_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
-    """``docs`` as often as ``mixed_rates`` tells, with their columns."""
+    """``docs`` as often as ``mixed_rates`` tells, with their columns; rows without a doc_id stay once."""
     copies = mixed_rates(docs, labelled, targets).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies"))
     repeated = docs.join(copies, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
-    return repeated.select(*[f"`{name}`" for name in docs.columns])
+    return repeated.select(*[f"`{name}`" for name in docs.columns]).union(docs.where("doc_id is null"))
 
 
 def document_domains(labels: DataFrame) -> DataFrame:

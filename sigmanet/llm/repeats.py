@@ -140,10 +140,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     A null text is empty.  Strings are judged on the texts as given, and matches
     never cross documents; what a document repeats of itself stays.  ``doc_id``
-    names a text: rows that repeat both are treated alike.  Columns of ``docs``
-    named like a result are replaced; all others, and ``text``, stay.
+    names a text: rows that repeat both are treated alike.  A row without a
+    doc_id has no place in the order: it keeps its text and takes none from
+    others.  Columns of ``docs`` named like a result are replaced; all others,
+    and ``text``, stay.
     """
     docs = docs.drop("part", "kept", "n_bytes", "n_removed", "n_spans")
+    whole = F.coalesce("text", F.lit("")).cast("binary")
+    unnamed = docs.where("doc_id is null").select("*", whole.alias("kept"), F.octet_length(whole).cast("long"), F.lit(0).cast("long"), F.lit(0).cast("long"))
+    docs = docs.where("doc_id is not null")
     # parts meet parts, so there are no more of them than shuffle partitions
     parts = _prime(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     placed = docs.withColumn("part", F.pmod(F.col("doc_id").cast("long"), F.lit(parts)))
@@ -235,7 +240,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     more = edges.groupBy("part").applyInArrow(compare, "part long, ids binary, starts binary, spans binary")
     repeated = met.where("settled").select("part", "ids", "starts", "spans").union(more)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return placed.groupBy("part").cogroup(repeated.groupBy("part")).applyInArrow(remove, f"{fields}, kept binary, n_bytes long, n_removed long, n_spans long")
+    named = placed.groupBy("part").cogroup(repeated.groupBy("part")).applyInArrow(remove, f"{fields}, kept binary, n_bytes long, n_removed long, n_spans long")
+    return named.union(unnamed)
 
 
 def kept_text() -> Column:

@@ -171,7 +171,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     leads to, its own included.  A document of fewer than five words has its
     word sequence as its one shingle; one without words (or text) has none and
     links with nothing, not even its like.  Rows that repeat a doc_id count as
-    one document when they link.  Other columns are not read.
+    one document when they link.  A row without a doc_id joins only the group of
+    an equal set; its component_id is null if there is none with an id.  Other
+    columns are not read.
     """
     parts = parts_for(docs)
     rows = saved(shingled(docs), "shingles")

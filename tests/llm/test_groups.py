@@ -48,6 +48,12 @@ def test_similar_documents_match_brute_force(spark):
     assert shingle_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_join_equal_texts(spark):
+    docs = spark.createDataFrame([(None, "a b c d e f"), (4, "A b c d e f"), (None, "g"), (None, None)], "doc_id long, text string")
+    found = shingle_join.similar_documents(docs).collect()
+    assert sorted(map(tuple, found), key=str) == [(4, 2, 4), (None, 0, None), (None, 1, None), (None, 2, 4)]
+
+
 def test_large_components_give_the_same_groups(spark, monkeypatch):
     texts = made_up_texts(np.random.default_rng(5))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -58,5 +58,7 @@ def test_rates_meet_the_targets(spark):
     assert rates.count() == 602 and rates.where("rate < 0 or abs(copies - rate) > 1").count() == 0
     mixed = mixing.mix(docs, labelled, targets)
     assert mixed.columns == docs.columns and 0 < mixed.count() <= 602
+    unnamed = spark.createDataFrame([(None, "grr", "x")], docs.schema)
+    assert mixing.mix(docs.union(unnamed), labelled, targets).where("doc_id is null").count() == 1
     assert mixing.mix(docs.limit(0), labelled).count() == 0
     assert mixing.mixed_rates(docs, labelled.limit(0), targets).count() == 602

@@ -43,6 +43,12 @@ def test_repeats_match_a_plain_version(spark):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_stay_whole(spark):
+    docs = spark.createDataFrame([(None, "é" * 40), (None, None), (1, "é" * 40), (2, "é" * 40)], "doc_id long, text string")
+    found = repeats.without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans").collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 80, 0, 0), (2, 80, 80, 1), (None, 0, 0, 0), (None, 80, 0, 0)]
+
+
 def test_cut_characters_go(spark):
     text = "é" * 60
     docs = spark.createDataFrame([(1, "a" * 30 + text), (2, "b" + text[:50] + "c �"), (3, "�")], "doc_id long, text string")
