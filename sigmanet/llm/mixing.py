@@ -14,6 +14,7 @@ domain shares and the surpluses of all steps, so no step writes anything.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -26,6 +27,8 @@ from sigmanet.llm.tables import saved, table
 
 #: Share of all tokens that each domain should have.
 TARGETS = {"good": 0.98, "poor": 0.02, "toxic": 0.0}
+#: Domains whose weights are upper limits: no other text goes, and none of theirs repeats, to reach them.
+UNWANTED = frozenset({"poor", "toxic"})
 #: About how many labelled documents the classifier learns from.
 LEARN_ROWS = 8_000
 WORD_FEATURES = 1 << 13
@@ -77,14 +80,15 @@ def _rate(steps: list[list[float]]) -> Column:
     return rate
 
 
-def mixed_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, total: float | None = None) -> DataFrame:
+def mixed_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, total: float | None = None, unwanted: Collection[str] = UNWANTED) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, tokens, shares, rate and copies.
 
     ``targets`` gives the weight of each domain, and ``total`` the tokens of the
-    mix; by default it is the largest mix that repeats no domain.  ``copies`` is
-    the rate rounded up or down by a hash of the doc_id, right on average.  A
-    domain without any tokens stays below its target; a document without words
-    keeps to the same rule as all others.
+    mix; by default it is the largest mix that repeats no domain.  A scarce domain
+    of ``unwanted`` does not make the mix smaller: it stays below its weight.
+    ``copies`` is the rate rounded up or down by a hash of the doc_id, right on
+    average.  A domain without any tokens stays below its target; a document
+    without words keeps to the same rule as all others.
 
     Steps end when all domains are within ``TOLERANCE`` of their targets, or no
     longer come closer.  A surplus is measured against all tokens the domain has.  In this measure a
@@ -98,11 +102,14 @@ def mixed_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
 
     there = expected(F.lit(1.0))
     weights = [targets[d] / sum(targets.values()) for d in domains]
-    total = min((n / w for n, w in zip(there, weights) if w and n), default=0.0) if total is None else total
+    if total is None:
+        sizes = {d: n / w for d, n, w in zip(domains, there, weights) if w and n}
+        total = min([size for d, size in sizes.items() if d not in unwanted] or sizes.values(), default=0.0)
+    goals = [min(total * w, n) if d in unwanted else total * w for d, n, w in zip(domains, there, weights)]
     steps: list[list[float]] = []
     now = there
     while len(steps) < STEPS:
-        surplus = [(n - total * w) / have if have else 0.0 for n, w, have in zip(now, weights, there)]
+        surplus = [(n - goal) / have if have else 0.0 for n, goal, have in zip(now, goals, there)]
         if max(map(abs, surplus)) < TOLERANCE or steps and max(abs(a - b) for a, b in zip(surplus, steps[-1])) < TOLERANCE:
             break
         steps.append(surplus)

@@ -62,3 +62,13 @@ def test_rates_meet_the_targets(spark):
     assert mixing.mix(docs.union(unnamed), labelled, targets).where("doc_id is null").count() == 1
     assert mixing.mix(docs.limit(0), labelled).count() == 0
     assert mixing.mixed_rates(docs, labelled.limit(0), targets).count() == 602
+
+
+def test_scarce_poor_text_costs_no_good_documents(spark):
+    rng = np.random.default_rng(5)
+    words = {"good": ["river", "stone", "light"], "poor": ["buy", "now", "cheap"], "toxic": ["grr", "argh", "bah"]}
+    domains = ["good"] * 985 + ["poor"] * 5 + ["toxic"] * 10
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(words[d], 30))) for i, d in enumerate(domains)], "doc_id long, text string")
+    labelled = spark.createDataFrame(list(enumerate(domains)), "doc_id long, domain string")
+    rates = dict(mixing.mixed_rates(docs, labelled).join(labelled, "doc_id").groupBy("domain").agg(F.avg("rate")).collect())
+    assert rates["good"] > 0.98 and 0.9 < rates["poor"] < 1.1 and rates["toxic"] < 0.05
