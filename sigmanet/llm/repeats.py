@@ -11,8 +11,9 @@ together first:
    name the same gram, wherever they are.  Neighbouring windows mostly share it,
    which leaves one *stretch* of text for about every 18 bytes.
 2. Stretches meet by their gram.  One that equals a stretch of an earlier
-   document, byte for byte, repeats it as a whole.  This settles the inside of
-   all copies.
+   document repeats it as a whole.  96 bits of content hashes tell equal ones,
+   so even a billion documents around one phrase are not confused.  This settles
+   the inside of all copies.
 3. At the edges of copies, stretches share the gram but not all bytes around it.
    Only their bytes are cut out of the texts, and suffix arrays decide for each
    window.
@@ -34,10 +35,12 @@ from sigmanet.llm.texts import BYTE_VALUES, Chunk, RollingHash, chunks, mixed
 
 LENGTH = 50
 GRAM = 16
+#: Byte values of a second content hash, independent of the first.
+OTHER_VALUES = mixed(BYTE_VALUES)
 
 #: Packed stretches: windows start at ``start`` to ``start + span`` of the document.
 STRETCHES = "part long, keys binary, ids binary, starts binary, spans binary"
-TYPES = {"keys": "<u8", "ids": "<i8", "starts": "<i4", "spans": "u1"}
+TYPES = {"keys": "<u8", "contents": "<u8", "ids": "<i8", "starts": "<i4", "spans": "u1"}
 
 
 def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.Table:
@@ -58,10 +61,10 @@ def _unpacked(rows: pa.Table, *names: str) -> list[np.ndarray]:
 
 
 def stretches(chunk: Chunk) -> tuple[np.ndarray, ...]:
-    """(document in the chunk, first window, further windows, gram hash, content hash) of all stretches."""
+    """(document in the chunk, first window, further windows, gram hash, two content hashes) of all stretches."""
     n = len(chunk.data) - LENGTH + 1
     if n <= 0:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, np.uint64))
     rolling, at = RollingHash(chunk.data, BYTE_VALUES), np.arange(len(chunk.data) - GRAM + 1)
     grams = rolling.ranges(at, at + GRAM)
     # the place in the low bits tells where the smallest gram is, and puts the first of equals first
@@ -79,14 +82,15 @@ def stretches(chunk: Chunk) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
     start, last, gram = inside[first], inside[np.append(first[1:], len(inside)) - 1], gram[first]
     content = mixed(rolling.ranges(start, last + LENGTH) + (gram - start).astype(np.uint64) * np.uint64(64) + (last - start).astype(np.uint64))
+    other = RollingHash(chunk.data, OTHER_VALUES).ranges(start, last + LENGTH)
     own = document[start]
-    return own.astype(np.int64), start - chunk.starts[own], last - start, grams[gram], content
+    return own.astype(np.int64), start - chunk.starts[own], last - start, grams[gram], content, other
 
 
-def _first_of(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For sorted ``keys``, the smallest id that has each row's key."""
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return np.repeat(np.minimum.reduceat(ids, first), np.diff(np.append(first, len(keys))))
+def _first_of(ids: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """For rows sorted by ``keys``, the smallest id that has each row's keys."""
+    first = np.flatnonzero(np.concatenate([[True], np.any([key[1:] != key[:-1] for key in keys], axis=0)]))
+    return np.repeat(np.minimum.reduceat(ids, first), np.diff(np.append(first, len(ids))))
 
 
 def longest_earlier(ids: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -157,20 +161,20 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             doc_ids = batch["doc_id"].to_numpy()
             for chunk in chunks(batch["text"]):
-                document, start, span, gram, content = stretches(chunk)
+                document, start, span, gram, content, other = stretches(chunk)
                 # half of a key is the gram's, half the content's; the part takes other bits of the gram
                 keys = gram & np.uint64(0xFFFFFFFF00000000) | content >> np.uint64(32)
                 part = (gram & np.uint64(0xFFFFFFFF)).astype(np.int64) % parts
-                yield from _packed(part, keys=keys, ids=doc_ids[chunk.first + document], starts=start, spans=span).to_batches()
+                yield from _packed(part, keys=keys, contents=other, ids=doc_ids[chunk.first + document], starts=start, spans=span).to_batches()
 
     def settle(rows: pa.Table) -> pa.Table:
         """Stretches that an earlier document has whole, and those to compare, packed by document."""
-        keys, ids, starts, spans = _unpacked(rows, "keys", "ids", "starts", "spans")
-        order = np.argsort(keys, kind="stable")
-        keys, ids, starts, spans = keys[order], ids[order], starts[order], spans[order]
+        keys, contents, ids, starts, spans = _unpacked(rows, "keys", "contents", "ids", "starts", "spans")
+        order = np.lexsort((contents, keys))
+        keys, contents, ids, starts, spans = keys[order], contents[order], ids[order], starts[order], spans[order]
         gram = keys >> np.uint64(32)
-        whole = ids > _first_of(keys, ids)
-        edges = ~whole & np.isin(gram, gram[~whole & (ids > _first_of(gram, ids))])
+        whole = ids > _first_of(ids, keys, contents)
+        edges = ~whole & np.isin(gram, gram[~whole & (ids > _first_of(ids, gram))])
         out = []
         for some, settled in ((whole, True), (edges, False)):
             own = gram[some] * np.uint64(parts) + np.uint64(rows["part"][0].as_py())
@@ -234,7 +238,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return texts.drop_columns(["part"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    met = saved(texts.mapInArrow(by_gram, STRETCHES).groupBy("part").applyInArrow(settle, f"{STRETCHES}, settled boolean"), "stretches")
+    met = saved(texts.mapInArrow(by_gram, "part long, keys binary, contents binary, ids binary, starts binary, spans binary").groupBy("part").applyInArrow(settle, f"{STRETCHES}, settled boolean"), "stretches")
     # both steps that need the texts take the same columns, so these are shuffled once
     edges = placed.groupBy("part").cogroup(met.where("not settled").groupBy("part")).applyInArrow(cut, "part long, ids binary, starts binary, spans binary, texts binary")
     more = edges.groupBy("part").applyInArrow(compare, "part long, ids binary, starts binary, spans binary")

@@ -1,6 +1,7 @@
 """Removal of repeats against a plain version, on made-up texts with copies and shared passages."""
 
 import numpy as np
+import pyarrow as pa
 
 from sigmanet.llm import repeats
 
@@ -56,6 +57,16 @@ def test_cut_characters_go(spark):
     assert kept[1] == "a" * 30 + text and kept[3] == "�" and set(kept[2]) <= set("bc é")
 
 
+def test_a_shared_phrase_takes_no_unique_text(spark):
+    # made-up texts: one phrase, and ten letters that no two texts share
+    rng = np.random.default_rng(4)
+    letters = rng.integers(97, 123, (200_000, 10), dtype=np.uint8).tobytes().decode()
+    phrase = "all of these texts begin with one phrase"
+    texts = pa.table({"doc_id": np.arange(200_000), "text": [phrase + letters[k : k + 10] for k in range(0, len(letters), 10)]})
+    assert len(set(texts["text"].to_pylist())) == len(texts)
+    assert repeats.without_repeats(spark.createDataFrame(texts)).where("n_removed > 0").count() == 0
+
+
 def test_longest_earlier_matches_a_scan():
     rng = np.random.default_rng(1)
     for _ in range(50):
