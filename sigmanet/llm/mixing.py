@@ -9,13 +9,14 @@ gradient steps solve it: one step sums the expected tokens over all documents,
 and moves every rate against its domains' surplus.
 
 All of this is DataFrame expressions.  A rate is a formula of the document's
-domain shares and the surpluses of all steps, so no step writes anything.
+domain shares, its last written rate and the surpluses of the steps since.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from functools import reduce
+from operator import add
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -33,6 +34,8 @@ UNWANTED = frozenset({"poor", "toxic"})
 LEARN_ROWS = 8_000
 WORD_FEATURES = 1 << 13
 STEPS = 40
+#: After so many steps the rates are written, so that no pass repeats many steps.
+STEPS_A_WRITE = 5
 TOLERANCE = 1e-3
 
 
@@ -73,11 +76,15 @@ def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str], lear
 
 
 def _rate(steps: list[list[float]]) -> Column:
-    """A document's rate after ``steps``: from 1, each takes away the document's share of the surpluses, down to 0."""
-    rate = F.lit(1.0)
-    for surplus in steps:
-        rate = F.greatest(F.lit(0.0), rate - sum((F.col("shares")[k] * s for k, s in enumerate(surplus)), F.lit(0.0)))
-    return rate
+    """A document's rate after ``steps``: from ``rate``, each takes away the document's share of the surpluses, down to 0."""
+    if not steps:
+        return F.col("rate")
+
+    def step(rate: Column, surplus: Column) -> Column:
+        return F.greatest(F.lit(0.0), rate - reduce(add, [F.col("shares")[k] * surplus[k] for k in range(len(steps[0]))]))
+
+    # the steps are data, so the expression and its compiled code stay the same however many there are
+    return F.aggregate(F.lit(steps), F.col("rate"), step)
 
 
 def mixed_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, total: float | None = None, unwanted: Collection[str] = UNWANTED) -> DataFrame:
@@ -95,24 +102,27 @@ def mixed_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     full step never overshoots, whatever the sizes of the domains.
     """
     domains = sorted(targets)
-    rows = saved(domain_shares(docs, labelled, domains), "domain-shares")
+    rows = saved(domain_shares(docs, labelled, domains).withColumn("rate", F.lit(1.0)), "domain-shares")
 
     def expected(rate: Column) -> list[float]:
         return [value or 0.0 for value in rows.agg(*[F.sum(F.col("tokens") * F.col("shares")[k] * rate) for k in range(len(domains))]).first()]
 
-    there = expected(F.lit(1.0))
+    there = expected(F.col("rate"))
     weights = [targets[d] / sum(targets.values()) for d in domains]
     if total is None:
         sizes = {d: n / w for d, n, w in zip(domains, there, weights) if w and n}
         total = min([size for d, size in sizes.items() if d not in unwanted] or sizes.values(), default=0.0)
     goals = [min(total * w, n) if d in unwanted else total * w for d, n, w in zip(domains, there, weights)]
     steps: list[list[float]] = []
-    now = there
-    while len(steps) < STEPS:
+    now, last = there, None
+    for _ in range(STEPS):
         surplus = [(n - goal) / have if have else 0.0 for n, goal, have in zip(now, goals, there)]
-        if max(map(abs, surplus)) < TOLERANCE or steps and max(abs(a - b) for a, b in zip(surplus, steps[-1])) < TOLERANCE:
+        if max(map(abs, surplus)) < TOLERANCE or last and max(abs(a - b) for a, b in zip(surplus, last)) < TOLERANCE / 10:
             break
         steps.append(surplus)
+        last = surplus
+        if len(steps) == STEPS_A_WRITE:
+            rows, steps = saved(rows.withColumn("rate", _rate(steps)), "mix-rates"), []
         now = expected(_rate(steps))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     return rows.withColumn("rate", _rate(steps)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))

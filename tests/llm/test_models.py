@@ -72,3 +72,14 @@ def test_scarce_poor_text_costs_no_good_documents(spark):
     labelled = spark.createDataFrame(list(enumerate(domains)), "doc_id long, domain string")
     rates = dict(mixing.mixed_rates(docs, labelled).join(labelled, "doc_id").groupBy("domain").agg(F.avg("rate")).collect())
     assert rates["good"] > 0.98 and 0.9 < rates["poor"] < 1.1 and rates["toxic"] < 0.05
+
+
+def test_steps_go_on_while_targets_come_closer(spark, monkeypatch):
+    # made-up documents between domains: the poor share comes closer by less than a thousandth a step
+    rows = [(1, 900, [0.9, 0.1, 0.0]), (2, 270, [0.1, 0.1, 0.8]), (3, 20, [1.0, 0.0, 0.0])]
+    docs = spark.createDataFrame(rows, "doc_id long, tokens long, shares array<double>")
+    monkeypatch.setattr(mixing, "domain_shares", lambda *_: docs)
+    rates = mixing.mixed_rates(docs, docs).collect()
+    good, poor = (sum(r["tokens"] * r["shares"][k] * r["rate"] for r in rates) for k in (0, 1))
+    there = [sum(tokens * shares[k] for _, tokens, shares in rows) for k in (0, 1)]
+    assert (poor - there[0] / 0.98 * 0.02) / there[1] < 0.56 and good < there[0]
