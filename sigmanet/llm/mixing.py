@@ -30,7 +30,7 @@ from sigmanet.llm.tables import saved, table
 TARGETS = {"good": 0.98, "poor": 0.02, "toxic": 0.0}
 #: Domains whose weights are upper limits: no other text goes, and none of theirs repeats, to reach them.
 UNWANTED = frozenset({"poor", "toxic"})
-#: About how many labelled documents the classifier learns from.
+#: About how many labelled documents of each domain the classifier learns from.
 LEARN_ROWS = 8_000
 WORD_FEATURES = 1 << 13
 STEPS = 40
@@ -56,6 +56,8 @@ def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str], lear
     """doc_id, tokens and ``shares`` (the probability of each of ``domains``) for each row of ``docs`` (doc_id, text).
 
     ``labelled`` has doc_id and domain; null and other domains are left out.
+    About ``learn_rows`` of each domain are learnt from, weighted back to the
+    domains' true sizes, so a rare domain is not lost beside a large one.
     With one domain on record, all documents have it; with none, all domains are
     equally likely.
     """
@@ -67,9 +69,10 @@ def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str], lear
         return docs.select("doc_id", F.size(_words(F.col("text"))).cast("long").alias("tokens"), shares.alias("shares"))
     learnt = sorted(sizes)
     number = reduce(lambda rest, d: F.when(F.col("domain") == d, float(learnt.index(d))).otherwise(rest), learnt, F.lit(None))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < min(1.0, learn_rows / sum(sizes.values())) * (1 << 30))
-    rows = saved(_featured(docs.select("doc_id", "text").join(chosen, "doc_id")).select("features", number.alias("label")), "labelled")
-    model = LogisticRegression(maxIter=15, regParam=1e-4, family="multinomial").fit(rows)
+    weight = F.create_map(*[F.lit(x) for d in learnt for x in (d, max(1.0, sizes[d] / learn_rows))])[F.col("domain")]
+    chosen = known.withColumn("weight", weight).where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("weight") < (1 << 30))
+    rows = saved(_featured(docs.select("doc_id", "text").join(chosen, "doc_id")).select("features", "weight", number.alias("label")), "labelled")
+    model = LogisticRegression(maxIter=15, regParam=1e-4, family="multinomial", weightCol="weight").fit(rows)
     at = vector_to_array("probability")
     shares = F.array(*[at[learnt.index(d)] if d in learnt and learnt.index(d) < model.numClasses else F.lit(0.0) for d in domains])
     return model.transform(featured).select("doc_id", "tokens", shares.alias("shares"))

@@ -83,3 +83,14 @@ def test_steps_go_on_while_targets_come_closer(spark, monkeypatch):
     good, poor = (sum(r["tokens"] * r["shares"][k] * r["rate"] for r in rates) for k in (0, 1))
     there = [sum(tokens * shares[k] for _, tokens, shares in rows) for k in (0, 1)]
     assert (poor - there[0] / 0.98 * 0.02) / there[1] < 0.56 and good < there[0]
+
+
+def test_rare_domains_are_learnt(spark):
+    rng = np.random.default_rng(7)
+    words = {"good": ["river", "stone", "light"], "toxic": ["grr", "argh", "bah"]}
+    domains = ["good"] * 2990 + ["toxic"] * 10
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(words[d], 30))) for i, d in enumerate(domains, 1000)], "doc_id long, text string")
+    labelled = spark.createDataFrame(list(enumerate(domains, 1000)), "doc_id long, domain string")
+    found = mixing.domain_shares(docs, labelled, ["good", "toxic"], learn_rows=50).join(labelled, "doc_id")
+    shares = dict(found.groupBy("domain").agg(F.avg(F.col("shares")[1])).collect())
+    assert shares["toxic"] > 0.8 and shares["good"] < 0.01
