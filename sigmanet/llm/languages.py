@@ -92,13 +92,15 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _sample(docs: DataFrame, per_language: int) -> list:
-    """About ``per_language`` labelled texts of each language, as counted subwords: (language, kept out, buckets, counts)."""
-    sizes = {row["lang"]: row["count"] for row in docs.where("lang is not null and text is not null").groupBy("lang").count().collect()}
+    """About ``per_language`` different labelled texts of each language, as counted subwords: (language, kept out, buckets, counts)."""
+    known = docs.where("lang is not null and text is not null").withColumn("code", F.xxhash64("text"))
+    sizes = {row["lang"]: row["count"] for row in known.select("lang", "code").distinct().groupBy("lang").count().collect()}
     if not sizes:
         return []
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    place = F.pmod("code", F.lit(1 << 30))
     share = F.create_map(*[F.lit(x) for lang, n in sorted(sizes.items()) for x in (lang, int((1 << 30) * min(1.0, per_language / n)))])
-    chosen = docs.where("text is not null").where(place < share[F.col("lang")]).select("lang", (place % 5 == 0).alias("out"), "text")
+    different = known.where(place < share[F.col("lang")]).groupBy("lang", "code").agg(F.first("text").alias("text"))
+    chosen = different.select("lang", (place % 5 == 0).alias("out"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -94,3 +94,11 @@ def test_rare_domains_are_learnt(spark):
     found = mixing.domain_shares(docs, labelled, ["good", "toxic"], learn_rows=50).join(labelled, "doc_id")
     shares = dict(found.groupBy("domain").agg(F.avg(F.col("shares")[1])).collect())
     assert shares["toxic"] > 0.8 and shares["good"] < 0.01
+
+
+def test_languages_of_few_texts_are_learnt(spark):
+    # made-up texts: one language is a single text in many copies
+    rows = [("ein Satz in vielen Kopien", "de")] * 3000 + [(f"one of the other sentences {i}", "en") for i in range(20)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert languages.fit(docs, per_language=20).languages == ["de", "en"]
+    assert len(languages._sample(docs, 20)) == 21
