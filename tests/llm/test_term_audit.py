@@ -4,6 +4,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from sigmanet.llm import term_audit
@@ -51,16 +52,26 @@ def test_made_up_rows(spark, monkeypatch, least):
     assert set(map(tuple, got)) == plain_audit(ROWS, least, 3)
 
 
+def added_up(batches):
+    documents, occurrences = Counter(), Counter()
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        documents.update({(row["lang"], row["term"], level): row["documents"][min(level, len(row["documents"]) - 1)] for level in range(12)})
+        occurrences.update({(row["lang"], source, row["term"]): n for source, n in zip(row["sources"], row["occurrences"])})
+    return documents, occurrences
+
+
 def test_counts_do_not_depend_on_when_they_are_taken():
-    together, apart = term_audit.TermCounts(), term_audit.TermCounts()
-    sums = Counter()
-    for lang, source, text in ROWS:
-        together.add(lang or "", source or "", text or "")
-        apart.add(lang or "", source or "", text or "")
-        for batch in apart.take():
-            for row in batch.to_pylist():
-                sums[row["lang"], row["source"], row["term"], row["repeated"]] += row["documents"]
-    assert sums == {(r["lang"], r["source"], r["term"], r["repeated"]): r["documents"] for batch in together.take() for r in batch.to_pylist()}
+    together, apart, parts = term_audit.TermCounts(), term_audit.TermCounts(), []
+    for row in ROWS:
+        for counts in (together, apart):
+            counts.add(*(value or "" for value in row))
+        parts += apart.take()
+    assert added_up(together.take()) == added_up(parts)
+
+
+def test_shares_are_exact():
+    counts = np.array([0, 5, 10**12, 7 * 10**14])
+    assert term_audit.shares(counts, np.array(8 * 10**14), 3).tolist() == [1 + 10**9 * (int(c) + 1) // (8 * 10**14 + 3) for c in counts]
 
 
 def test_an_empty_table(spark):
