@@ -13,13 +13,14 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sigmanet.llm.memo import Memo
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
@@ -67,7 +68,7 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-@lru_cache(maxsize=2)
+@Memo
 def chat_tokenizer(path: str):
     """The byte-level tokenizer with the template's markers as tokens of their own."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

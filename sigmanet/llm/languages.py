@@ -41,7 +41,12 @@ PREDICTED = "lang_pred string, score double, accepted boolean"
 _LETTER = np.arange(256, dtype=np.uint32)
 _LETTER[:128] = 32
 _LETTER[97:123] = np.arange(97, 123)
-_A_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and numbers that are no digits, such as fractions.
+_WORD_SIGN = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    return any(found[0].isalpha() for found in _WORD_SIGN.finditer(text or ""))
 
 
 def subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -158,7 +163,7 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 rows = batch.slice(at, 1000)
-                known = np.array([model is not None and bool(_A_LETTER.search(text or "")) for text in rows["text"].to_pylist()], dtype=bool)
+                known = np.array([model is not None and has_letter(text) for text in rows["text"].to_pylist()], dtype=bool)
                 share = model.probabilities(rows["text"]) if model else np.zeros((len(rows), 1))
                 names = np.array(model.languages if model else [UNKNOWN], dtype=object)
                 score = np.where(known, share.max(axis=1), 0.0)

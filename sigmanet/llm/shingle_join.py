@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmanet.llm.groups import BLOCK_ROWS, KEYS, Union, connected, dealt, key_batch, parts_for, sharing
+from sigmanet.llm.memo import Memo
 from sigmanet.llm.tables import saved, table
 from sigmanet.llm.texts import chunks, mixed, shingle_sets
 
@@ -34,7 +34,7 @@ PERCENT = 80
 EQUAL_SLOTS = 12
 
 
-@lru_cache(maxsize=None)
+@Memo
 def _cut(size: int) -> tuple[int, int]:
     """(bits, least) for sets of about ``size``: the hash range has 2**bits slots, and fuller slots than ``least`` count.
 
@@ -54,7 +54,7 @@ def _cut(size: int) -> tuple[int, int]:
     return 0, 0
 
 
-@lru_cache(maxsize=None)
+@Memo
 def _cuts(size: int) -> set[tuple[int, int]]:
     """The cuts of all sets that can be similar to, and not smaller than, one of ``size``.  Sizes are rounded to four bits."""
     unit = 1 << max(0, size.bit_length() - 4)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
+from sigmanet.llm.memo import Memo
+
 CHUNK_BYTES = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
@@ -22,7 +23,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=2)
+@Memo
 def _powers(base: int, bits: int) -> np.ndarray:
     out = np.full(1 << bits, base, dtype=np.uint64)
     out[0] = 1

@@ -3,7 +3,7 @@
 The tokenizer's file lower-cases, drops white space and cuts words, digits and
 runs of signs apart before it merges bytes, so the ids of a text are the ids of
 these pieces, one after another.  Corpora repeat their words: each distinct
-piece goes through the ``tokenizers`` library once per worker and is looked up
+piece goes through the ``tokenizers`` library once per task and is looked up
 afterwards.  Texts with characters whose normalisation depends on their
 neighbours, or that spell a special token, go through the library whole.
 """
@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 
+from sigmanet.llm.memo import Memo
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-#: What is not plain Latin text, in which every character is normalised by itself.
-_NEEDS_LIBRARY = re.compile("[^\t-\r -±´-¸º»¿-įı-ɏ‐-‧]")
+#: What is not plain Latin text, in which every character is normalised by itself
+#: and has its small letter among _LETTERS.
+_NEEDS_LIBRARY = re.compile("[^\t-\r -±´-¸º»¿-įı-ſ‐-‧]")
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 #: The tokenizer's own cut, for such text in lower case: endings, words, single digits, runs of signs.
 _PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^\s0-9{_LETTERS}]+")
@@ -62,7 +64,5 @@ class WordEncoder:
         return [np.frombuffer(ids[i], dtype="<u4") for i in range(len(texts))]
 
 
-@lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this worker process, shared by its tasks."""
-    return WordEncoder(path)
+#: ``word_encoder(path)`` is the task's own encoder.
+word_encoder = Memo(WordEncoder)

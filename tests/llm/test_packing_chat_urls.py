@@ -29,6 +29,14 @@ def test_ids_are_those_of_the_library():
     assert not _NEEDS_LIBRARY.search(TEXTS[1])
 
 
+def test_every_letter_that_skips_the_library_has_its_ids():
+    encoder = word_encoder(tokenizer_path())
+    plain = [c for c in map(chr, range(1, 0x3000)) if not _NEEDS_LIBRARY.search(c)]
+    texts = [text for c in plain for text in (c, f"a{c}b", f"{c}li {c}1")] + ["Əli"]
+    wanted = [e.ids for e in encoder.library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == wanted
+
+
 def test_pieces_hold_every_id_once_without_padding(spark):
     rng = np.random.default_rng(5)
     texts = [None, "", *[" ".join(["ab", "river", "12"][k] for k in rng.integers(0, 3, n)) for n in rng.integers(1, 300, 150)]]
