@@ -16,7 +16,6 @@ match the given weights.
 from __future__ import annotations
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sigmanet.operators import kernel, lbfgs
 from sigmanet.operators.gradient import loss_and_gradient
+from sigmanet.operators.held import held
 from sigmanet.operators.init import draw_seed, init_vector
 from sigmanet.operators.network import Network, activation_column
 
@@ -77,7 +77,13 @@ class SigmoidNetwork(Estimator, _NetworkParams):
         self._set(**{k: v for k, v in kwargs.items() if v is not None})
 
     def _training_rows(self, dataset: DataFrame) -> DataFrame:
-        """The training projection, in the partitions of its plan or as many as ``numPartitions`` asks."""
+        """The training projection, in the partitions of its plan or as many as ``numPartitions`` asks.
+
+        Data that the caller has cached as just this projection is used as it is.
+        """
+        used = [self.getFeaturesCol(), self.getTargetCol()]
+        if dataset.is_cached and dataset.columns == used == ["features", "target"] and not self.isSet(self.numPartitions):
+            return dataset
         rows = dataset.select(
             F.col(self.getFeaturesCol()).alias("features"), F.col(self.getTargetCol()).alias("target")
         )
@@ -116,12 +122,8 @@ class SigmoidNetwork(Estimator, _NetworkParams):
             topo_hint = start.topology
         else:
             weights, topo_hint = None, None
-        cached = rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        # counting the partitions of cached rows runs their plan at most once
-        parts, slots = cached.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-        if parts < slots and not self.isSet(self.numPartitions):
-            parts, rows = slots, cached.repartition(slots).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        with held(rows, spread=not self.isSet(self.numPartitions)) as rows:
+            parts = rows.rdd.getNumPartitions()
             if start is not None:
                 from sigmanet.plans.registry import infer_topology_sizes
 
@@ -159,9 +161,6 @@ class SigmoidNetwork(Estimator, _NetworkParams):
                 memory=self.getOrDefault(self.memory),
                 callback=callback,
             )
-        finally:
-            rows.unpersist()
-            cached.unpersist()
         model = SigmoidNetworkModel(Network(topology, result.x), result.history, seed, result.reason, seen["n"])
         return self._copyValues(model)
 

@@ -78,8 +78,9 @@ def _registry(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
     return read_table(spark, tables_dir, "net_models").unionByName(registered_models(spark, folder))
 
 
-def _register(spark: SparkSession, tables_dir: str, folder: str, name: str, net: Network,
+def register(spark: SparkSession, tables_dir: str, folder: str, name: str, net: Network,
               parent_id: int | None, seed: int | None, max_iter: int, tol: float) -> DataFrame:
+    """Adds ``net`` to the registry in ``folder`` as the next version of ``name``; returns the added row."""
     reg = _registry(spark, tables_dir, folder)
     top = reg.agg(F.max("model_id").alias("max_id"),
                   F.max(F.when(F.col("name") == name, F.col("version"))).alias("max_version")).first()
@@ -105,7 +106,7 @@ def train_and_register_model(spark: SparkSession, tables_dir: str, name: str = "
     folder = registry_dir(spark, tables_dir, out_dir)
     train = examples(spark, tables_dir, "train").select("features", "target")
     model = fit(train, hidden, max_iter, tol, seed)
-    added = _register(spark, tables_dir, folder, name, model.network, None, model.seed, max_iter, tol)
+    added = register(spark, tables_dir, folder, name, model.network, None, model.seed, max_iter, tol)
     return added.select("model_id", "name", "version", "topology", "weights", "parent_id", "seed", "created_at",
                         "max_iter", "tol")
 
@@ -122,7 +123,7 @@ def resume_saved_model(spark: SparkSession, tables_dir: str, model_id: int = 502
     train = examples(spark, tables_dir, "train").select("features", "target")
     est = SigmoidNetwork(hiddenLayers=list(parent.topology[1:-1]), maxIter=max_iter, tol=tol)
     model = est.resume(SigmoidNetworkModel(parent), train)
-    added = _register(spark, tables_dir, folder, name, model.network, int(model_id), None, max_iter, tol)
+    added = register(spark, tables_dir, folder, name, model.network, int(model_id), None, max_iter, tol)
     return added.select("model_id", "name", "version", "topology", "weights", "parent_id", "created_at",
                         "max_iter", "tol")
 

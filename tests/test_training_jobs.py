@@ -28,7 +28,7 @@ def test_gradient_is_the_slope_of_the_loss(spark, sf0001):
 
 def test_a_registered_model_is_found_by_its_id(spark, sf0001):
     net = Network((2, 1), np.array([0.5, -0.5, 0.25]))
-    added = TR._register(spark, sf0001, registry_dir(spark, sf0001), "made-up", net, None, 1, 0, 0.0).first()
+    added = TR.register(spark, sf0001, registry_dir(spark, sf0001), "made-up", net, None, 1, 0, 0.0).first()
     assert load_network(spark, sf0001, added["model_id"]).weights.tolist() == net.weights.tolist()
     weights = R.weights_table(spark, sf0001, model_id=added["model_id"]).orderBy("pos").collect()
     assert [r["weight"] for r in weights] == net.weights.tolist()
