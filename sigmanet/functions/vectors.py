@@ -81,6 +81,19 @@ def _scatter(size: pa.Array, indices: pa.Array, values: pa.Array) -> pa.Array:
     return pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(flat), mask=mask).cast(pa.list_(pa.float64()))
 
 
+def unusable_payload(size: str | Column, indices: str | Column, values: str | Column) -> Column:
+    """Whether a sparse payload has no dense vector (see ``densify``)."""
+    n, idx, val = _col(size), _col(indices), _col(values)
+    return (
+        idx.isNull()
+        | val.isNull()
+        | n.isNull()
+        | (F.size(idx) != F.size(val))
+        | F.exists(idx, lambda i: i.isNull() | (i < 0) | (i >= n))
+        | (F.size(F.array_distinct(idx)) != F.size(idx))
+    )
+
+
 def densify(size: str | Column, indices: str | Column, values: str | Column) -> Column:
     """Dense vector of ``size`` entries from a sparse (indices, values) payload.
 
@@ -91,13 +104,6 @@ def densify(size: str | Column, indices: str | Column, values: str | Column) ->
     map lookup per position would cost size times entries.
     """
     n, idx, val = _col(size), _col(indices), _col(values)
-    bad = (
-        idx.isNull()
-        | val.isNull()
-        | n.isNull()
-        | (F.size(idx) != F.size(val))
-        | F.exists(idx, lambda i: i.isNull() | (i < 0) | (i >= n))
-        | (F.size(F.array_distinct(idx)) != F.size(idx))
-    )
+    bad = unusable_payload(n, idx, val)
     scatter = F.arrow_udf(_scatter, "array<double>")
     return scatter(F.greatest(n, F.lit(0)), F.when(~bad, idx), F.when(~bad, val))

@@ -21,6 +21,8 @@ from sigmanet.operators import kernel
 
 # Largest model the jobs will ship to executors: 64M parameters (512 MB).
 MAX_PARAMETERS = 64 * 1024 * 1024
+# Saved networks travel to executors in groups of so many parameters, or alone.
+GROUP_PARAMETERS = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -143,35 +145,35 @@ def as_topology(values: Sequence[int]) -> tuple[int, ...]:
     return topo
 
 
-def load_registry_networks(spark: SparkSession, models: DataFrame) -> dict[int, Network]:
-    """Every fitting network of a registry frame, keyed by model_id, checked against the size limit.
-
-    The registry is a table of saved models (a few per name), so its total size
-    is bounded by the limit on what executors receive.
-    """
+def load_registry_networks(spark: SparkSession, models: DataFrame) -> list[dict[int, Network]]:
+    """Every fitting network of a registry frame by model_id, in groups of bounded size."""
     from sigmanet.functions import layout as Y
 
-    nets: dict[int, Network] = {}
-    sizes = models.where(Y.fits()).agg(F.sum(F.size("weights")).alias("p")).first()["p"] or 0
-    if sizes > MAX_PARAMETERS:
-        raise ValueError(f"the fitting networks hold {sizes} parameters, more than {MAX_PARAMETERS}")
-    table = models.where(Y.fits()).select("model_id", "topology", "weights").toArrow()
-    for i in range(table.num_rows):
-        topo = table.column("topology")[i].values.to_pylist()
-        weights = table.column("weights")[i].values.to_numpy(zero_copy_only=False)
-        nets[int(table.column("model_id")[i].as_py())] = Network(tuple(topo), np.asarray(weights, dtype=np.float64))
-    return nets
+    fitting = models.where(Y.fits())
+    groups: list[dict[int, Network]] = []
+    room = 0
+    for row in fitting.select("model_id", F.size("weights").alias("size")).orderBy("model_id").collect():
+        if row["size"] > room or not groups:
+            groups.append({})
+            room = GROUP_PARAMETERS
+        groups[-1][row["model_id"]] = None
+        room -= row["size"]
+    for group in groups:
+        table = fitting.where(F.col("model_id").isin(list(group))).select("model_id", "topology", "weights").toArrow()
+        for model_id, topology, weights in zip(*(table.column(name) for name in ("model_id", "topology", "weights"))):
+            group[model_id.as_py()] = Network(tuple(topology.as_py()), np.asarray(weights.values.to_numpy(zero_copy_only=False), dtype=np.float64))
+    return groups
 
 
 def _routed_udf(bc):
     def run(model_id: pa.Array, features: pa.Array) -> pa.Array:
-        nets = bc.value
         ids = model_id.to_numpy(zero_copy_only=False)
         feats = features.combine_chunks() if isinstance(features, pa.ChunkedArray) else features
         valid = feats.is_valid().to_numpy(zero_copy_only=False)
         groups = {}
         for mid in np.unique(ids[valid]).tolist():
             groups[int(mid)] = np.nonzero(valid & (ids == mid))[0]
+        nets = bc.value if groups else {}
         widths = np.zeros(len(ids), dtype=np.int64)
         for mid, rows in groups.items():
             widths[rows] = nets[mid][0][-1]
@@ -203,6 +205,14 @@ def routed_output(spark: SparkSession, nets: dict[int, Network], model_id: str |
     return _routed_udf(bc)(m, f)
 
 
+def registry_output(spark: SparkSession, groups: list[dict[int, Network]], model_id: str | Column, features: str | Column) -> Column:
+    """``routed_output`` over groups of networks; a row whose network is in none of them gets null."""
+    m = F.col(model_id) if isinstance(model_id, str) else model_id
+    f = F.col(features) if isinstance(features, str) else features
+    found = [routed_output(spark, group, m, F.when(m.isin(list(group)), f)) for group in groups]
+    return F.coalesce(*found, F.lit(None).cast(_ARRAY))
+
+
 def _hidden_udf(bc, topology: tuple[int, ...]):
     n_in = topology[0]
 

@@ -14,6 +14,8 @@ no hot key can form; parsing runs after the dedupe so that the raw text (about
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,8 +50,8 @@ def with_reason(lines: DataFrame, width: int = L.IMAGE_WIDTH) -> DataFrame:
 
 
 def typed_examples(checked: DataFrame, divisor: float = 255.0, width: int = L.IMAGE_WIDTH,
-                   classes: int = L.NUM_CLASSES) -> DataFrame:
-    """Valid lines of a frame that carries ``reason``, as typed examples."""
+                   classes: int = L.NUM_CLASSES, keep: Sequence[str] = ()) -> DataFrame:
+    """Valid lines of a frame that carries ``reason``, as typed examples; ``keep`` names more columns of the line."""
     return (
         checked.where(F.col("reason").isNull())
         .select(
@@ -59,6 +61,7 @@ def typed_examples(checked: DataFrame, divisor: float = 255.0, width: int = L.IM
             "captured_at",
             L.scaled_pixels(divisor=divisor, width=width).alias("features"),
             L.label_of().alias("label"),
+            *keep,
         )
         .withColumn("target", L.one_hot("label", classes))
     )
@@ -76,18 +79,19 @@ def kept_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_reason(first_landings(lines))
 
 
-def examples(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
+def examples(spark: SparkSession, tables_dir: str, split: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Typed examples: valid first landings, with features scaled by 255 and a one-hot target.
 
     ``split`` keeps only 'train' or 'test' rows; the filter is applied before
-    the dedupe shuffle (both landings of a line share their split).
+    the dedupe shuffle (both landings of a line share their split).  ``keep``
+    names more columns of the line.
     """
     lines = read_table(spark, tables_dir, "digit_lines").select(
         "line_id", "split", "source_file", "line_no", "writer_id", "captured_at", "landed_at", "value"
     )
     if split is not None:
         lines = lines.where(F.col("split") == split)
-    return typed_examples(with_reason(first_landings(lines)))
+    return typed_examples(with_reason(first_landings(lines)), keep=keep)
 
 
 def ingest_digit_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -93,6 +93,14 @@ def register(spark: SparkSession, tables_dir: str, folder: str, name: str, net:
     return spark.read.schema(NET_MODELS).parquet(folder).where(F.col("model_id") == model_id)
 
 
+def registered_network(spark: SparkSession, tables_dir: str, folder: str, model_id: int) -> Network:
+    """A saved network, or one registered in ``folder``, by its id."""
+    row = _registry(spark, tables_dir, folder).where(F.col("model_id") == model_id).select("topology", "weights").first()
+    if row is None:
+        raise ValueError(f"no saved network with model_id {model_id}")
+    return Network(tuple(row["topology"]), np.asarray(row["weights"]))
+
+
 def train_and_register_model(spark: SparkSession, tables_dir: str, name: str = "digits-mlp", hidden=DIGIT_HIDDEN,
                              max_iter: int = 50, tol: float = 1e-4, seed: int | None = None,
                              out_dir: str | None = None) -> DataFrame:
