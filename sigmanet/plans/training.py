@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from sigmanet.functions import vectors as V
 from sigmanet.operators.estimator import SigmoidNetwork, SigmoidNetworkModel
 from sigmanet.operators.gradient import loss_and_gradient
+from sigmanet.operators.held import held
 from sigmanet.operators.network import Network, check_inputs, load_network
 from sigmanet.plans.examples import examples
 from sigmanet.plans.targets import curate
@@ -152,8 +153,9 @@ def mean_target_loss(data: DataFrame, target: str = "target") -> tuple[int, floa
 
 def _fit_report(spark: SparkSession, data: DataFrame, hidden, max_iter: int, tol: float, seed: int | None,
                 with_start: bool) -> DataFrame:
-    n, baseline = mean_target_loss(data)
-    model = fit(data, hidden, max_iter, tol, seed)
+    with held(data) as rows:
+        n, baseline = mean_target_loss(rows)
+        model = fit(rows, hidden, max_iter, tol, seed)
     hist = model.lossHistory
     if with_start:
         schema = "n bigint, baseline_loss double, start_loss double, final_loss double"

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from oracle import assert_same, duck
@@ -91,6 +93,14 @@ def test_writers_return_what_reference_sql_states(spark, sf001, out_dir):
                 duck(sf001, X.EMBEDDINGS_TO_LABELED_LINES_SQL), ["vec_id"])
     assert_same(X.export_hidden_features(spark, sf001, out_dir=out_dir), duck(sf001, X.EXPORT_HIDDEN_FEATURES_SQL),
                 ["line_id"])
-    # A rerun replaces what readers see; no line appears twice.
-    again = X.write_predictions(spark, sf001, out_dir=out_dir)
-    assert again.count() == got.count() == again.select("line_id").distinct().count()
+
+
+@pytest.mark.parametrize("job", ["write_predictions", "score_test_lines_write", "export_hidden_features"])
+def test_every_run_fills_a_folder_of_its_own(spark, sf0001, out_dir, job):
+    from sigmanet.plans import exports as X
+    runs = [getattr(X, job)(spark, sf0001, out_dir=out_dir) for _ in range(2)]
+    folders = sorted(os.listdir(out_dir))
+    assert len(folders) == 2
+    for folder, rows in zip(folders, runs):
+        there = spark.read.format("text" if job == "write_predictions" else "parquet").load(f"{out_dir}/{folder}")
+        assert there.count() == rows.count() == rows.select("line_id").distinct().count() > 0

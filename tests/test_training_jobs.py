@@ -1,13 +1,17 @@
-"""The gradient jobs, and models that training has registered."""
+"""The training and gradient jobs, and models that training has registered."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sigmanet.operators.gradient import loss_and_gradient
+from sigmanet.operators.init import init_vector
 from sigmanet.operators.network import Network, load_network
 from sigmanet.plans import registry as R
 from sigmanet.plans import training as TR
+from sigmanet.plans.evaluation import training_loss
 from sigmanet.plans.examples import examples
+from sigmanet.plans.targets import curate
 from sigmanet.sources.models import registry_dir
 
 
@@ -32,3 +36,46 @@ def test_a_registered_model_is_found_by_its_id(spark, sf0001):
     assert load_network(spark, sf0001, added["model_id"]).weights.tolist() == net.weights.tolist()
     weights = R.weights_table(spark, sf0001, model_id=added["model_id"]).orderBy("pos").collect()
     assert [r["weight"] for r in weights] == net.weights.tolist()
+
+
+def falls(rows):
+    """The losses of a history, which never rise."""
+    losses = [r["loss"] for r in sorted(rows.collect(), key=lambda r: r["iteration"])]
+    assert all(later <= earlier for earlier, later in zip(losses, losses[1:])) and losses[-1] < losses[0]
+    return losses
+
+
+def test_a_fresh_network_learns(spark, sf0001):
+    losses = falls(TR.train_network(spark, sf0001, max_iter=20))
+    start = init_vector(spark, (784, 100, 10), 42)
+    train = examples(spark, sf0001, "train").select("features", "target")
+    assert losses[0] == pytest.approx(loss_and_gradient(train, start, (784, 100, 10)).loss, rel=1e-9)
+    assert losses[-1] < 0.45
+    assert TR.train_network(spark, sf0001, hidden=(2,), max_iter=0).count() == 1
+
+
+def test_given_weights_are_the_start(spark, sf0001):
+    losses = falls(TR.train_from_weights(spark, sf0001, max_iter=3))
+    assert losses[0] == pytest.approx(training_loss(spark, sf0001, 503).first()["loss"], rel=1e-9)
+    with pytest.raises(ValueError):
+        TR.train_from_weights(spark, sf0001, model_id=506)
+
+
+def test_resuming_leaves_the_saved_model(spark, sf0001):
+    saved = load_network(spark, sf0001, 502)
+    losses = falls(TR.resume_training(spark, sf0001, max_iter=3))
+    data = curate(spark, sf0001).select("features", "soft_target")
+    assert losses[0] == pytest.approx(loss_and_gradient(data, saved.weights, saved.topology, target="soft_target").loss, rel=1e-9)
+    assert load_network(spark, sf0001, 502).weights.tolist() == saved.weights.tolist()
+
+
+def test_reports_against_the_mean_target(spark, sf0001):
+    soft = curate(spark, sf0001).select(F.col("soft_target").alias("target"))
+    for job, data, settings, share in (
+            (TR.train_autoencoder, examples(spark, sf0001, "train").select(F.col("features").alias("target")), {"hidden": (4,), "max_iter": 12}, 1.0),
+            (TR.train_soft_targets, soft, {"max_iter": 25}, 0.5), (TR.train_price_regression, TR.price_examples(spark, sf0001), {"max_iter": 25}, 0.5)):
+        report = job(spark, sf0001, **settings).first()
+        targets = np.array([r["target"] for r in data.select("target").collect()])
+        assert (report["n"], report["baseline_loss"]) == (len(targets), pytest.approx(0.5 * targets.var(axis=0).sum()))
+        assert report["final_loss"] < share * report["baseline_loss"]
+        assert "start_loss" not in report or report["final_loss"] < report["start_loss"]
