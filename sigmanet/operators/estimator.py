@@ -82,8 +82,9 @@ class SigmoidNetwork(Estimator, _NetworkParams):
         Data that the caller has cached as just this projection is used as it is.
         """
         used = [self.getFeaturesCol(), self.getTargetCol()]
-        if dataset.is_cached and dataset.columns == used == ["features", "target"] and not self.isSet(self.numPartitions):
-            return dataset
+        if dataset.is_cached and dataset.columns == used == ["features", "target"]:
+            if not self.isSet(self.numPartitions) or dataset.rdd.getNumPartitions() == self.getOrDefault(self.numPartitions):
+                return dataset
         rows = dataset.select(
             F.col(self.getFeaturesCol()).alias("features"), F.col(self.getTargetCol()).alias("target")
         )

@@ -71,7 +71,8 @@ def loss_and_gradient(df: DataFrame, weights: np.ndarray, topology: tuple[int, .
     bc = spark.sparkContext.broadcast(weights)
     try:
         partials = df.select(features, target).mapInArrow(_partial_sums(bc, topology), PARTIAL)
-        sums = summed(partials, num_partitions or spark.sparkContext.defaultParallelism)
+        sums = summed(partials, num_partitions or spark.sparkContext.defaultParallelism,
+                      weights.size + 2)
     finally:
         bc.destroy()
     if sums is None:

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 PARTIAL = "part long, sums binary"
+#: The driver adds up so many numbers by itself (32 MB).
+DIRECT_NUMBERS = 4_000_000
 
 
 def partial_batch(part: int, sums: np.ndarray) -> pa.RecordBatch:
@@ -27,16 +29,21 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield partial_batch(first, total)
 
 
-def summed(partials: DataFrame, tasks: int) -> np.ndarray | None:
+def summed(partials: DataFrame, tasks: int, length: int | None = None) -> np.ndarray | None:
     """The sum of all rows of ``partials`` (schema ``PARTIAL``), None without rows.
 
     ``tasks`` is about how many rows there are.  Groups of neighbouring parts,
     as many as the square root of that, are added on executors first, one vector
     at a time, and the driver adds their sums.  Parts are added in their order:
     reruns repeat to the last bit.
+
+    With ``length``, the numbers in a vector, the first step is left out where
+    all vectors together are small: a shuffle would cost more than it saves.
     """
-    groups = max(1, math.isqrt(tasks))
-    sums = partials.repartition(groups, (partials["part"] * groups / max(tasks, 1)).cast("long"))
-    sums = sums.sortWithinPartitions("part").mapInArrow(_added, PARTIAL)
+    sums = partials
+    if length is None or tasks * length > DIRECT_NUMBERS:
+        groups = max(1, math.isqrt(tasks))
+        sums = partials.repartition(groups, (partials["part"] * groups / max(tasks, 1)).cast("long"))
+        sums = sums.sortWithinPartitions("part").mapInArrow(_added, PARTIAL)
     rows = sorted(sums.collect(), key=lambda row: row["part"])
     return sum(np.frombuffer(bytes(row["sums"])) for row in rows) if rows else None

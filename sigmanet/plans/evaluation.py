@@ -259,10 +259,14 @@ def compare_saved_models(spark: SparkSession, tables_dir: str, batch: int = 8) -
     set is parsed once per batch of models and every model of the batch scores
     it in the same pass; one global aggregation gives all models' figures.
     """
+    return compare_models(spark, tables_dir, read_table(spark, tables_dir, "net_models"), batch)
+
+
+def compare_models(spark: SparkSession, tables_dir: str, models: DataFrame, batch: int = 8) -> DataFrame:
+    """``compare_saved_models`` for the usable ones of ``models``."""
     from sigmanet.functions import layout as Y
 
-    registry = read_table(spark, tables_dir, "net_models")
-    usable = registry.where(
+    usable = models.where(
         Y.fits()
         & (F.element_at("topology", 1) == L.IMAGE_WIDTH)
         & (F.element_at("topology", -1) == L.NUM_CLASSES)

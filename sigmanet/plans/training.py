@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark import StorageLevel
@@ -285,6 +286,27 @@ def throughput(spark: SparkSession, data: DataFrame, hidden=DIGIT_HIDDEN, passes
     )
 
 
+def training_pass_profile(spark: SparkSession, tables_dir: str, partitions: Sequence[int] = (24, 48, 96), model_id: int = 501, max_iter: int = 50,
+                          tol: float = 1e-4) -> DataFrame:
+    """Seconds of one gradient pass and of one whole fit on the training examples, at several partition counts.
+
+    Every fit starts from the same saved network.  Examples are parsed, dealt
+    and cached before the clock starts, so the rows compare passes alone.
+    """
+    start = load_network(spark, tables_dir, model_id)
+    report = []
+    with held(examples(spark, tables_dir, "train").select("features", "target")) as train:
+        for count in partitions:
+            with held(train.repartition(count), spread=False) as rows:
+                rows.count()
+                began = time.perf_counter()
+                first = loss_and_gradient(rows, start.weights, start.topology, num_partitions=count)
+                passed = time.perf_counter()
+                network = SigmoidNetwork(hiddenLayers=list(start.topology[1:-1]), maxIter=max_iter, tol=tol, numPartitions=count)
+                model = network.resume(SigmoidNetworkModel(start), rows)
+                report.append((count, first.n, first.loss, model.lossHistory[-1], passed - began, time.perf_counter() - passed))
+    return spark.createDataFrame(report, "partitions int, n bigint, start_loss double, final_loss double, pass_seconds double, fit_seconds double")
+
 
 def fit_with_validation(spark: SparkSession, tables_dir: str, hidden=DIGIT_HIDDEN, max_iter: int = 50,
                         tol: float = 1e-4, seed: int | None = 42) -> DataFrame:

@@ -79,3 +79,11 @@ def test_reports_against_the_mean_target(spark, sf0001):
         assert (report["n"], report["baseline_loss"]) == (len(targets), pytest.approx(0.5 * targets.var(axis=0).sum()))
         assert report["final_loss"] < share * report["baseline_loss"]
         assert "start_loss" not in report or report["final_loss"] < report["start_loss"]
+
+
+def test_every_partition_count_sees_the_same_rows(spark, sf0001):
+    report = TR.training_pass_profile(spark, sf0001, partitions=(2, 9), max_iter=2).orderBy("partitions").collect()
+    loss = training_loss(spark, sf0001, 501).first()
+    assert [(r["partitions"], r["n"]) for r in report] == [(2, loss["n"]), (9, loss["n"])]
+    assert all(r["start_loss"] == pytest.approx(loss["loss"], rel=1e-9) and r["final_loss"] < r["start_loss"] for r in report)
+    assert all(r["pass_seconds"] > 0 and r["fit_seconds"] > 0 for r in report)
