@@ -33,7 +33,6 @@ UNWANTED = frozenset({"poor", "toxic"})
 #: About how many labelled documents of each domain the classifier learns from.
 LEARN_ROWS = 8_000
 WORD_FEATURES = 1 << 13
-STEPS = 40
 #: After so many steps the rates are written, so that no pass repeats many steps.
 STEPS_A_WRITE = 5
 TOLERANCE = 1e-3
@@ -101,7 +100,7 @@ def mixed_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     without words keeps to the same rule as all others.
 
     Steps end when all domains are within ``TOLERANCE`` of their targets, or no
-    longer come closer.  A surplus is measured against all tokens the domain has.  In this measure a
+    longer come closer, however many that takes.  A surplus is measured against all tokens the domain has.  In this measure a
     full step never overshoots, whatever the sizes of the domains.
     """
     domains = sorted(targets)
@@ -118,7 +117,7 @@ def mixed_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     goals = [min(total * w, n) if d in unwanted else total * w for d, n, w in zip(domains, there, weights)]
     steps: list[list[float]] = []
     now, last = there, None
-    for _ in range(STEPS):
+    while True:
         surplus = [(n - goal) / have if have else 0.0 for n, goal, have in zip(now, goals, there)]
         if max(map(abs, surplus)) < TOLERANCE or last and max(abs(a - b) for a, b in zip(surplus, last)) < TOLERANCE / 10:
             break
