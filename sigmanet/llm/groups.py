@@ -57,12 +57,13 @@ def connected(links: DataFrame) -> DataFrame:
     """The component of every id in ``links`` (a, b), named by its smallest id: columns id, component.
 
     Each round links an id's larger neighbours, then its smaller ones, to the
-    smallest of them all, until every component is a star.  An id with very many
-    neighbours is aggregated before the shuffle, and its joins can be split.
-    The links of a round are written to the shared folder.
+    smallest of them all, until every component is a star.  The links of a round
+    are written to the shared folder, and so are the smallest neighbours: joined
+    as a table of their own, they are broadcast if small, and otherwise Spark
+    can split the links of an id that has very many.
     """
     def low_of(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("u").agg(F.min("v").alias("low"))
+        return saved(pairs.groupBy("u").agg(F.min("v").alias("low")), "smallest")
 
     edges = saved(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
     before = None

@@ -4,7 +4,9 @@ Two steps bring similar documents together.  Documents with equal sets become
 one.  The hash range of shingles is then cut into slots, so that similar sets
 have a dozen or more equal slots of several shingles, and each slot's content is
 a key.  (At a similarity of exactly 0.8, about one pair in 10**5 shares no slot,
-and far fewer above it; short sets use single shingles of an exact prefix.)
+and far fewer above it.)  Short sets use single shingles instead: the first fifth
+of each set, from rare to common, so that a phrase in many short texts does not
+bring them all together.
 
 Inside each group an exact join with index lists decides.  Sets are ordered by
 size, and a shingle's list names the sets that have it by their positions.  A
@@ -32,6 +34,8 @@ from sigmanet.llm.texts import chunks, mixed, shingle_sets
 PERCENT = 80
 #: How many equal slots two sets at the threshold share on average, at least: they share none once in e**12 times.
 EQUAL_SLOTS = 12
+#: Sets that have a shingle, from which on it counts as common.
+COMMON = 10
 
 
 @Memo
@@ -66,10 +70,10 @@ def _rounded(size: int) -> int:
     return size // unit * unit
 
 
-def candidate_keys(shingles: np.ndarray) -> np.ndarray:
-    """Keys of a sorted shingle set; similar sets share some of them."""
+def slot_keys(shingles: np.ndarray) -> np.ndarray:
+    """Keys of a sorted shingle set from its slots; similar sets that are not short share some of them."""
     n = len(shingles)
-    keys = []
+    keys = [np.empty(0, np.uint64)]
     for bits, least in sorted(_cuts(n)) if n else ():
         if bits:
             slot = shingles >> np.uint64(64 - bits)
@@ -77,10 +81,22 @@ def candidate_keys(shingles: np.ndarray) -> np.ndarray:
             content = np.add.reduceat(mixed(shingles), first)
             full = np.diff(np.append(first, n)) >= least
             keys.append(mixed(content + slot[first] * np.uint64(64) + np.uint64(bits))[full])
-        else:
-            # two similar sets share one of their first shingles in the order of hashes
-            keys.append(shingles[: n + 1 - -(-PERCENT * n // 100)])
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+    return np.concatenate(keys)
+
+
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """Adds ``rare`` to ``sets`` (doc_id, short): the shingles of a short set of which similar ones share at least one.
+
+    Two similar sets share one of their first shingles in any order that holds
+    for all sets.  This order goes by the number of sets that have a shingle;
+    those below ``COMMON`` come first, by their hashes.
+    """
+    each = sets.select("doc_id", F.explode("short").alias("shingle"))
+    common = saved(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") >= COMMON), "common-shingles")
+    known = each.join(common, "shingle").groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("shingle", "sets"))).alias("common"))
+    order = F.array_sort(F.transform("short", lambda x: F.struct(F.coalesce(F.try_element_at("common", x), F.lit(0)).alias("sets"), x.alias("shingle"))))
+    first = F.expr(f"if(size(short) = 0, 0, size(short) + 1 - int(ceil({PERCENT} * size(short) / 100)))")
+    return sets.join(known, "doc_id", "left").withColumn("rare", F.slice(order, F.lit(1), first)["shingle"]).drop("common")
 
 
 class IndexLists:
@@ -127,7 +143,7 @@ def joined(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
 
 
 def shingled(docs: DataFrame) -> DataFrame:
-    """For each row: doc_id, n_shingles, equal (a 128-bit digest of the set) and the set's candidate keys."""
+    """For each row: doc_id, n_shingles, equal (a 128-bit digest of the set), the keys of its slots and, of a short set, all shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"]):
@@ -135,9 +151,11 @@ def shingled(docs: DataFrame) -> DataFrame:
                 digests = [np.array([mixed(s).sum(), mixed(s ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes() for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(chunk.first, len(chunk)), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array([candidate_keys(s).tobytes() for s in sets], pa.binary())], ["doc_id", "n_shingles", "equal", "keys"])
+                     pa.array([slot_keys(s).tobytes() for s in sets], pa.binary()),
+                     pa.array([s.view(np.int64) if len(s) and (0, 0) in _cuts(len(s)) else [] for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "equal", "keys", "short"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_shingles long, equal binary, keys binary")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_shingles long, equal binary, keys binary, short array<long>")
 
 
 def _linked(cell: pa.Table) -> pa.Table:
@@ -182,12 +200,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [np.frombuffer(x, np.uint64) for x in batch["keys"].to_pylist()]
-            if keys:
-                yield key_batch(np.concatenate(keys), np.repeat(batch["doc_id"].to_numpy(), [len(k) for k in keys]), parts)
+            ids, keys, rare = batch["doc_id"].to_numpy(), batch["keys"].to_pylist(), batch["rare"]
+            owners = np.concatenate([np.repeat(ids, [len(x) // 8 for x in keys]), np.repeat(ids, np.diff(rare.offsets.to_numpy()))])
+            yield key_batch(np.concatenate([np.frombuffer(b"".join(keys), np.uint64), rare.flatten().to_numpy().view(np.uint64)]), owners, parts)
 
     unique = filled.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    near = connected(sharing(unique.select("doc_id", "keys").mapInArrow(route, KEYS)))
+    near = connected(sharing(rare_shingles(unique.select("doc_id", "keys", "short")).select("doc_id", "keys", "rare").mapInArrow(route, KEYS)))
     cells = dealt(by_size(near, unique.select(F.col("doc_id").alias("id"), "n_shingles")), parts).join(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id")
     links = cells.select("cell", "component", "id", "text").groupBy("cell").applyInArrow(_linked, "a long, b long")
     found = connected(links).select(F.col("id").alias("first"), "component")

@@ -3,8 +3,9 @@
 Equal vectors become one, with a count.  The others are normalised and hashed
 by quantised random projections into several tables.  Vectors that share a
 bucket, directly or through others, are candidates, and exact cosines between
-them decide.  The number of projections follows the number of vectors, so that
-chance meetings stay rare at any size; the number of tables follows from it, so
+them decide.  The number of projections follows the number of vectors and the
+cosines of a sample, so that chance meetings stay rare at any size, also among
+vectors that all point roughly one way; the number of tables follows from it, so
 that a pair at the threshold is missed once in ten thousand times.
 """
 
@@ -25,13 +26,37 @@ from sigmanet.llm.tables import saved, table
 LEAST_COSINE = 0.98
 WIDTH = 1.5
 MISSED = 1e-4
+#: Vectors below this cosine are told apart by more projections; those above it are compared.
+ORDINARY_COSINE = 0.9
+SAMPLE_ROWS = 2000
+#: More tables than this cost more than the comparisons that they save.
+MOST_TABLES = 500
 
 
-def table_sizes(vectors: int, cosine: float = LEAST_COSINE) -> tuple[int, int]:
-    """(tables, projections) for so many vectors."""
+def ordinary_distances(groups: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distances between unit vectors of one group that are not alike, and what share of the groups' pairs has each."""
+    edges = np.linspace(-1, ORDINARY_COSINE, 100)
+    found = [np.histogram((rows @ rows.T)[np.triu_indices(len(rows), 1)], edges)[0] for rows in groups]
+    pairs = sum(len(rows) * (len(rows) - 1) // 2 for rows in groups)
+    return np.sqrt(2 - edges[1:] - edges[:-1]), np.sum([np.zeros(len(edges) - 1), *found], axis=0) / max(1, pairs)
+
+
+def table_sizes(vectors: int, largest: int, cosine: float, distances: np.ndarray, shares: np.ndarray) -> tuple[int, int]:
+    """(tables, projections) for so many vectors, ``largest`` of them in one group, with such ``ordinary_distances``.
+
+    As long as a vector meets fewer than one other by chance, over all tables,
+    chance meetings do not join into large components.
+    """
     near, far = same_cell(math.sqrt(2 - 2 * cosine), WIDTH), same_cell(math.sqrt(2), WIDTH)
+    meet = np.array([same_cell(d, WIDTH) for d in distances])
+
+    def tables(projections: int) -> int:
+        return math.ceil(math.log(1 / MISSED) / near**projections)
+
     projections = math.ceil(math.log(100 * max(vectors, 100)) / -math.log(far))
-    return math.ceil(math.log(1 / MISSED) / near**projections), projections
+    while tables(projections) * largest * (shares @ meet**projections) > 0.5 and tables(projections + 1) <= MOST_TABLES:
+        projections += 1
+    return tables(projections), projections
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -60,13 +85,20 @@ def similar_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE) -> DataFra
     have that id.  A row without label, or whose vector is null, zero or holds
     nulls or non-finite numbers, links with nothing; so do vectors of different
     lengths.  Other columns are not read.
+
+    Only the sizes of the hash tables are fitted on a sample, of about
+    ``SAMPLE_ROWS`` vectors; every vector is hashed and compared.
     """
     parts = parts_for(vectors)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", "label", (usable("embedding") & F.col("label").isNotNull()).alias("usable"))
     # one row for all equal vectors; adding 0 turns -0.0 into 0.0
     same = F.xxhash64("label", F.size("embedding")).alias("group"), F.transform("embedding", lambda x: x + F.lit(0).cast("float")).alias("vector")
     alike = saved(rows.where("usable").select("vec_id", *same).groupBy("group", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    tables, projections = table_sizes(alike.count(), cosine)
+    n, largest = alike.groupBy("group").count().agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first()
+    some = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < min(1.0, SAMPLE_ROWS / max(n, 1)) * (1 << 30)
+    sample = alike.where(some).select("group", "vector").toPandas()
+    ordinary = ordinary_distances([_unit(np.stack(own).astype(float)) for _, own in sample.groupby("group")["vector"]])
+    tables, projections = table_sizes(n, largest, cosine, *ordinary)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

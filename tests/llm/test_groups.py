@@ -88,3 +88,20 @@ def test_cells_meet_every_pair(spark):
     met = {pair for ids in cells.values() for pair in itertools.combinations(sorted(ids), 2)}
     assert met >= set(itertools.combinations(range(25), 2)) and all((i, i + 1) in met for i in range(26, 60, 2))
     assert max(map(len, cells.values())) < 25
+
+
+def test_texts_that_share_a_phrase_stay_apart(spark):
+    rng = np.random.default_rng(9)
+    phrase = [f"common{i}" for i in range(12)]
+    texts = [" ".join([f"w{k}" for k in rng.integers(0, 10**6, 20)] + phrase) for _ in range(600)]
+    texts += [t + " end" for t in texts[:50]]
+    sets = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    keys = [set(r["rare"]) for r in shingle_join.rare_shingles(shingle_join.shingled(sets).select("doc_id", "short")).orderBy("doc_id").collect()]
+    assert all(keys[i] & keys[600 + i] for i in range(50))
+    owners = {}
+    for i, own in enumerate(keys):
+        for key in own:
+            owners.setdefault(key, []).append(i)
+    assert max(map(len, owners.values())) == 2
+    found = {r["doc_id"]: r["component_id"] for r in shingle_join.similar_documents(sets).collect()}
+    assert found == {i: i % 600 for i in range(650)}

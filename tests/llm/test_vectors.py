@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from sigmanet.llm import neighbours, vector_groups
+from sigmanet.llm import groups, neighbours, stable_hash, vector_groups
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
 # made up: unusable vectors, and one of another length
@@ -51,6 +51,20 @@ def test_large_components_are_compared_in_blocks():
     assert (whole == crossed + within).all() and whole.sum() > 0
 
 
+def test_vectors_that_point_one_way_do_not_meet_by_chance():
+    rng = np.random.default_rng(5)
+    for mean in (0.0, 0.3, 0.5):
+        rows = vector_groups._unit(rng.normal(size=(8000, 64)) * np.sqrt(1 - mean) + np.sqrt(mean) * rng.choice([-1, 1], 64))
+        tables, projections = vector_groups.table_sizes(8000, 8000, 0.98, *vector_groups.ordinary_distances([rows[:1000]]))
+        keys = np.vstack([stable_hash.Tables(64, tables, projections, vector_groups.WIDTH).keys(rows[at : at + 500], np.zeros(500)) for at in range(0, 8000, 500)])
+        union = groups.Union(len(rows))
+        for table in keys.T:
+            order = np.argsort(table, kind="stable")
+            for k in np.flatnonzero(table[order][1:] == table[order][:-1]).tolist():
+                union.join(int(order[k]), int(order[k + 1]))
+        assert np.bincount(union.roots()).max() < 400
+
+
 def test_neighbours_reach_the_recall(spark, sf001):
     vectors = spark.read.parquet(f"{sf001}/embeddings.parquet")
     data = vectors.toPandas()
