@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 # Pixels per digit image (28 x 28) and classes per label.
 IMAGE_WIDTH = 784
+IMAGE_SIDE = 28
 NUM_CLASSES = 10
 
 # One pixel field: optional spaces, a finite decimal number (optional sign,
