@@ -4,16 +4,19 @@ Few documents have a domain on record.  A classifier learnt from those gives
 every document a probability for each domain, and the document counts towards
 all of them in these shares.  Each document then gets a rate, how often it is
 to appear.  The rates solve a least-squares problem: the expected tokens of
-every domain should match its target, and no rate may be negative.  Projected
-gradient steps solve it: one step sums the expected tokens over all documents,
-and moves every rate against its domains' surplus.
+every domain should match its target, no rate may be negative, and rates should
+not stray far from 1 for little gain.  The last wish leaves one solution of the
+many that meet the targets, and lets the steps end by themselves.  Projected
+gradient steps with momentum solve the problem: one step sums the expected tokens
+over all documents, and moves every rate against its domains' surplus.
 
 All of this is DataFrame expressions.  A rate is a formula of the document's
-domain shares, its last written rate and the surpluses of the steps since.
+domain shares, its last written state and the surpluses of the steps since.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from functools import reduce
 from operator import add
@@ -33,10 +36,12 @@ UNWANTED = frozenset({"poor", "toxic"})
 #: About how many labelled documents of each domain the classifier learns from.
 LEARN_ROWS = 8_000
 WORD_FEATURES = 1 << 13
-STEPS = 40
+#: What it costs that a rate is not 1, against a surplus of all tokens a domain has.
+STRAYING = 0.003
 #: After so many steps the rates are written, so that no pass repeats many steps.
 STEPS_A_WRITE = 5
-TOLERANCE = 1e-3
+#: Steps end when they move the rates by less than this (root mean square over all tokens).
+TOLERANCE = 3e-4
 
 
 def _words(text: Column) -> Column:
@@ -78,16 +83,23 @@ def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str], lear
     return model.transform(featured).select("doc_id", "tokens", shares.alias("shares"))
 
 
-def _rate(steps: list[list[float]]) -> Column:
-    """A document's rate after ``steps``: from ``rate``, each takes away the document's share of the surpluses, down to 0."""
-    if not steps:
-        return F.col("rate")
+def _moved(steps: list[list[float]]) -> Column:
+    """A document's state after ``steps``, each given by the domains' surpluses.
 
-    def step(rate: Column, surplus: Column) -> Column:
-        return F.greatest(F.lit(0.0), rate - reduce(add, [F.col("shares")[k] * surplus[k] for k in range(len(steps[0]))]))
+    The state has the ``rate``, the point ``ahead`` of it that the next step
+    starts from, and how far the last step ``moved`` from such a point.
+    """
+    damping = math.sqrt(STRAYING / (1 + STRAYING))
+    momentum = (1 - damping) / (1 + damping)
+
+    def step(state: Column, surplus: Column) -> Column:
+        against = reduce(add, [F.col("shares")[k] * surplus[k] for k in range(len(steps[0]))])
+        slope = against + STRAYING * (state["ahead"] - 1)
+        rate = F.greatest(F.lit(0.0), state["ahead"] - slope / (1 + STRAYING))
+        return F.struct(rate.alias("rate"), (rate + momentum * (rate - state["rate"])).alias("ahead"), (rate - state["ahead"]).alias("moved"))
 
     # the steps are data, so the expression and its compiled code stay the same however many there are
-    return F.aggregate(F.lit(steps), F.col("rate"), step)
+    return F.aggregate(F.lit(steps), F.col("state"), step) if steps else F.col("state")
 
 
 def mixed_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, total: float | None = None, unwanted: Collection[str] = UNWANTED) -> DataFrame:
@@ -100,35 +112,36 @@ def mixed_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     average.  A domain without any tokens stays below its target; a document
     without words keeps to the same rule as all others.
 
-    Steps end when all domains are within ``TOLERANCE`` of their targets, or no
-    longer come closer.  A surplus is measured against all tokens the domain has.  In this measure a
-    full step never overshoots, whatever the sizes of the domains.
+    A surplus is measured against all tokens the domain has.  In this measure a
+    full step never overshoots, whatever the sizes of the domains, so the steps
+    always end.
     """
     domains = sorted(targets)
-    rows = saved(domain_shares(docs, labelled, domains).withColumn("rate", F.lit(1.0)), "domain-shares")
+    start = F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("ahead"), F.lit(0.0).alias("moved"))
+    rows = saved(domain_shares(docs, labelled, domains).withColumn("state", start), "domain-shares")
 
-    def expected(rate: Column) -> list[float]:
-        return [value or 0.0 for value in rows.agg(*[F.sum(F.col("tokens") * F.col("shares")[k] * rate) for k in range(len(domains))]).first()]
+    def measured(steps: list[list[float]]) -> list[float]:
+        """Expected tokens of each domain, and the mean square of the last step."""
+        after = rows.select("tokens", "shares", _moved(steps).alias("state"))
+        square = F.try_divide(F.sum(F.col("tokens") * F.pow("state.moved", F.lit(2.0))), F.sum("tokens"))
+        return [value or 0.0 for value in after.agg(*[F.sum(F.col("tokens") * F.col("shares")[k] * F.col("state.ahead")) for k in range(len(domains))], square).first()]
 
-    there = expected(F.col("rate"))
+    there = measured([])[:-1]
     weights = [targets[d] / sum(targets.values()) for d in domains]
     if total is None:
         sizes = {d: n / w for d, n, w in zip(domains, there, weights) if w and n}
         total = min([size for d, size in sizes.items() if d not in unwanted] or sizes.values(), default=0.0)
     goals = [min(total * w, n) if d in unwanted else total * w for d, n, w in zip(domains, there, weights)]
     steps: list[list[float]] = []
-    now, last = there, None
-    for _ in range(STEPS):
-        surplus = [(n - goal) / have if have else 0.0 for n, goal, have in zip(now, goals, there)]
-        if max(map(abs, surplus)) < TOLERANCE or last and max(abs(a - b) for a, b in zip(surplus, last)) < TOLERANCE / 10:
-            break
-        steps.append(surplus)
-        last = surplus
+    now, square = there, math.inf
+    while square > TOLERANCE**2:
         if len(steps) == STEPS_A_WRITE:
-            rows, steps = saved(rows.withColumn("rate", _rate(steps)), "mix-rates"), []
-        now = expected(_rate(steps))
+            rows, steps = saved(rows.withColumn("state", _moved(steps)), "mix-rates"), []
+        steps.append([(n - goal) / have if have else 0.0 for n, goal, have in zip(now, goals, there)])
+        *now, square = measured(steps)
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    return rows.withColumn("rate", _rate(steps)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    rates = rows.select("doc_id", "tokens", "shares", _moved(steps)["rate"].alias("rate"))
+    return rates.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:

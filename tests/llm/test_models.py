@@ -85,6 +85,30 @@ def test_steps_go_on_while_targets_come_closer(spark, monkeypatch):
     assert (poor - there[0] / 0.98 * 0.02) / there[1] < 0.56 and good < there[0]
 
 
+def test_rates_solve_the_least_squares_problem(spark, monkeypatch):
+    # made-up shares of three domains; the second is scarce and unwanted, and seven documents have no words
+    rng = np.random.default_rng(8)
+    tokens, shares = rng.integers(1, 900, 300), rng.dirichlet([2, 0.2, 0.3], 300)
+    tokens[:7] = 0
+    docs = spark.createDataFrame([(i, int(n), s.tolist()) for i, (n, s) in enumerate(zip(tokens, shares))], "doc_id long, tokens long, shares array<double>").coalesce(1)
+    monkeypatch.setattr(mixing, "domain_shares", lambda *_: docs)
+    found = np.array([r["rate"] for r in mixing.mixed_rates(docs, docs).orderBy("doc_id").collect()])
+
+    there = tokens @ shares
+    total = there[0] / mixing.TARGETS["good"]
+    goals = np.array([there[0], min(total * mixing.TARGETS["poor"], there[1]), 0])
+
+    def cost(rates):
+        return ((tokens * rates @ shares - goals) ** 2 / there).sum() + mixing.STRAYING * (tokens * (rates - 1) ** 2).sum()
+
+    plain = np.ones(len(tokens))
+    for _ in range(20_000):
+        surplus = (tokens * plain @ shares - goals) / there
+        plain = np.maximum(0, plain - (shares @ surplus + mixing.STRAYING * (plain - 1)) / (1 + mixing.STRAYING))
+    assert cost(plain) <= cost(found) < cost(plain) + 1e-3 * (cost(np.ones(len(tokens))) - cost(plain))
+    assert np.average(np.abs(found - plain), weights=tokens) < 0.03 * np.average(plain, weights=tokens)
+
+
 def test_rare_domains_are_learnt(spark):
     rng = np.random.default_rng(7)
     words = {"good": ["river", "stone", "light"], "toxic": ["grr", "argh", "bah"]}
