@@ -40,11 +40,29 @@ OTHER_VALUES = mixed(BYTE_VALUES)
 
 #: Packed stretches: windows start at ``start`` to ``start + span`` of the document.
 STRETCHES = "part long, keys binary, ids binary, starts binary, spans binary"
-TYPES = {"keys": "<u8", "contents": "<u8", "ids": "<i8", "starts": "<i4", "spans": "u1"}
+TYPES = {"keys": "<u8", "contents": "<u8", "ids": "<i8", "starts": "<i4", "spans": "u1", "shares": "u1"}
+#: A task packs so many stretches at once.
+PACKED_STRETCHES = 1 << 19
+#: The stretches of a part are compared in so many shares, one after another.
+SHARES = 16
+
+
+def _squeezed(name: str, values: np.ndarray) -> bytes:
+    """The values as compressed bytes: all first bytes, then all second ones.  Ids mostly rise in small steps, so their steps are kept."""
+    values = np.diff(values, prepend=values.dtype.type(0)) if name == "ids" else values
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return len(values).to_bytes(4, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _restored(name: str, squeezed: bytes) -> np.ndarray:
+    n, kind = int.from_bytes(squeezed[:4], "little"), np.dtype(TYPES[name])
+    planes = np.frombuffer(pa.decompress(squeezed[4:], n * kind.itemsize, codec="zstd"), np.uint8)
+    values = np.ascontiguousarray(planes.reshape(kind.itemsize, n).T).view(kind).reshape(n)
+    return np.cumsum(values, dtype=kind) if name == "ids" else values
 
 
 def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row per part, with each column's values of that part as bytes."""
+    """One row per part, with each column's values of that part squeezed."""
     order = np.argsort(part, kind="stable")
     part = part[order]
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)] if len(part) else [0]
@@ -52,12 +70,12 @@ def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.Table:
     out = {"part": pa.array([int(part[a]) for a, _ in cut], pa.int64())}
     for name, values in columns.items():
         values = values[order].astype(TYPES[name])
-        out[name] = pa.array([values[a:b].tobytes() for a, b in cut], pa.binary())
+        out[name] = pa.array([_squeezed(name, values[a:b]) for a, b in cut], pa.binary())
     return pa.table(out)
 
 
 def _unpacked(rows: pa.Table, *names: str) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(rows[name].to_pylist()), TYPES[name]) for name in names]
+    return [np.concatenate([np.empty(0, TYPES[name]), *(_restored(name, values) for values in rows[name].to_pylist())]) for name in names]
 
 
 def stretches(chunk: Chunk) -> tuple[np.ndarray, ...]:
@@ -123,7 +141,9 @@ def repeated_windows(ids: np.ndarray, spans: np.ndarray, texts: np.ndarray) -> n
     windows = np.lib.stride_tricks.sliding_window_view(texts, LENGTH)[at]
     words = np.pad(windows, ((0, 0), (0, -LENGTH % 8))).view(">u8")
     order = np.lexsort(words.T[::-1])
-    differ = windows[order[1:]] != windows[order[:-1]]
+    del words
+    windows = windows[order]
+    differ = windows[1:] != windows[:-1]
     common = np.concatenate([[0], np.where(differ.any(axis=1), differ.argmax(axis=1), LENGTH)])
     found = np.empty(len(at), dtype=bool)
     found[order] = longest_earlier(owner[order], common) >= LENGTH
@@ -158,6 +178,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     placed = docs.withColumn("part", F.pmod(F.col("doc_id").cast("long"), F.lit(parts)))
 
     def by_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed() -> list[pa.RecordBatch]:
+            part, *columns = map(np.concatenate, zip(*waiting))
+            return _packed(part, **dict(zip(("keys", "contents", "ids", "starts", "spans"), columns))).to_batches()
+
+        waiting, held = [], 0
         for batch in batches:
             doc_ids = batch["doc_id"].to_numpy()
             for chunk in chunks(batch["text"]):
@@ -165,7 +190,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 # half of a key is the gram's, half the content's; the part takes other bits of the gram
                 keys = gram & np.uint64(0xFFFFFFFF00000000) | content >> np.uint64(32)
                 part = (gram & np.uint64(0xFFFFFFFF)).astype(np.int64) % parts
-                yield from _packed(part, keys=keys, contents=other, ids=doc_ids[chunk.first + document], starts=start, spans=span).to_batches()
+                waiting.append((part, keys, other, doc_ids[chunk.first + document], start.astype(np.int32), span.astype(np.uint8)))
+                held += len(part)
+                if held > PACKED_STRETCHES:
+                    yield from packed()
+                    waiting, held = [], 0
+        if waiting:
+            yield from packed()
 
     def settle(rows: pa.Table) -> pa.Table:
         """Stretches that an earlier document has whole, and those to compare, packed by document."""
@@ -177,7 +208,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         edges = ~whole & np.isin(gram, gram[~whole & (ids > _first_of(ids, gram))])
         out = []
         for some, settled in ((whole, True), (edges, False)):
-            own = gram[some] * np.uint64(parts) + np.uint64(rows["part"][0].as_py())
+            some = np.flatnonzero(some)
+            some = some[np.lexsort((starts[some], ids[some]))]
+            # what is settled meets its document only, not its gram again
+            own = np.zeros(len(some), np.uint64) if settled else gram[some] * np.uint64(parts) + np.uint64(rows["part"][0].as_py())
             packed = _packed(ids[some] % parts, keys=own, ids=ids[some], starts=starts[some], spans=spans[some])
             out.append(packed.append_column("settled", pa.array([settled] * len(packed), pa.bool_())))
         return pa.concat_tables(out)
@@ -186,8 +220,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         """The bytes of stretches to compare, packed by gram."""
         keys, ids, starts, spans = _unpacked(rows, "keys", "ids", "starts", "spans")
         part = (keys % np.uint64(3 * parts)).astype(np.int64)
+        share = mixed(keys) % np.uint64(SHARES)
         order = np.argsort(part, kind="stable")
-        packed = _packed(part, ids=ids, starts=starts, spans=spans)
+        packed = _packed(part, ids=ids, starts=starts, spans=spans, shares=share)
         texts = texts.sort_by("doc_id").combine_chunks()
         own = np.searchsorted(texts["doc_id"].to_numpy(), ids[order])
         column = texts["text"].fill_null("").cast(pa.large_binary()).combine_chunks()
@@ -195,14 +230,24 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         places = np.frombuffer(column.buffers()[1], np.int64)[column.offset :]
         data, sizes = np.frombuffer(column.buffers()[2] or b"", np.uint8), spans[order].astype(np.int64) + LENGTH
         found = data[_spread(places[own] + starts[order], sizes)] if len(own) else data[:0]
-        edges = np.cumsum([0, *(int(np.frombuffer(x, TYPES["spans"]).sum(dtype=np.int64)) + len(x) * LENGTH for x in packed["spans"].to_pylist())])
-        return packed.append_column("texts", pa.array([found[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary()))
+        edges = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(part[order], [*packed["part"].to_pylist(), 3 * parts])]
+        cuts = [found[a:b] for a, b in zip(edges[:-1], edges[1:])]
+        packed = packed.append_column("n_bytes", pa.array(map(len, cuts), pa.int64()))
+        return packed.append_column("texts", pa.array([pa.compress(some, codec="zstd", asbytes=True) for some in cuts], pa.binary()))
 
     def compare(rows: pa.Table) -> pa.Table:
         """Runs of windows that an earlier document has, packed by document."""
-        ids, starts, spans = _unpacked(rows, "ids", "starts", "spans")
+        ids, starts, spans, shares = _unpacked(rows, "ids", "starts", "spans", "shares")
         spans = spans.astype(np.int64)
-        found = repeated_windows(ids, spans, np.frombuffer(b"".join(rows["texts"].to_pylist()), np.uint8))
+        texts = [pa.decompress(some, n, codec="zstd", asbytes=True) for some, n in zip(rows["texts"].to_pylist(), rows["n_bytes"].to_pylist())]
+        texts, sizes = np.frombuffer(b"".join(texts), np.uint8), spans + LENGTH
+        text, window = np.cumsum(sizes) - sizes, np.cumsum(spans + 1) - spans - 1
+        found = np.zeros(int((spans + 1).sum()), dtype=bool)
+        # equal windows have the same gram, so they are in the same share
+        for share in range(SHARES):
+            own = np.flatnonzero(shares == share)
+            if len(own):
+                found[_spread(window[own], spans[own] + 1)] = repeated_windows(ids[own], spans[own], texts[_spread(text[own], sizes[own])])
         stretch, at = np.repeat(np.arange(len(ids)), spans + 1), _spread(starts.astype(np.int64), spans + 1)
         joined = np.concatenate([[False], found[1:] & found[:-1] & (stretch[1:] == stretch[:-1])])
         first = np.flatnonzero(found & ~joined)
@@ -240,7 +285,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     met = saved(texts.mapInArrow(by_gram, "part long, keys binary, contents binary, ids binary, starts binary, spans binary").groupBy("part").applyInArrow(settle, f"{STRETCHES}, settled boolean"), "stretches")
     # both steps that need the texts take the same columns, so these are shuffled once
-    edges = placed.groupBy("part").cogroup(met.where("not settled").groupBy("part")).applyInArrow(cut, "part long, ids binary, starts binary, spans binary, texts binary")
+    edges = placed.groupBy("part").cogroup(met.where("not settled").groupBy("part")).applyInArrow(cut, "part long, ids binary, starts binary, spans binary, shares binary, n_bytes long, texts binary")
     more = edges.groupBy("part").applyInArrow(compare, "part long, ids binary, starts binary, spans binary")
     repeated = met.where("settled").select("part", "ids", "starts", "spans").union(more)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)

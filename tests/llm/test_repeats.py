@@ -74,3 +74,17 @@ def test_longest_earlier_matches_a_scan():
         ids, common = rng.integers(0, 6, n), np.append(0, rng.integers(0, 9, n - 1))
         wanted = [max([min(common[min(i, j) + 1 : max(i, j) + 1]) for j in range(n) if ids[j] < ids[i]], default=0) for i in range(n)]
         assert repeats.longest_earlier(ids, common).tolist() == wanted
+
+
+def test_packed_stretches_are_small():
+    # made-up texts: what tasks exchange must stay well below 29 bytes a stretch, as the bare columns take
+    rng = np.random.default_rng(2)
+    texts = pa.array([rng.integers(97, 123, 2000, dtype=np.uint8).tobytes().decode() for _ in range(400)])
+    found = [(own, start, span, gram, content, other) for chunk in repeats.chunks(texts) for own, start, span, gram, content, other in [repeats.stretches(chunk)]]
+    own, start, span, gram, content, other = map(np.concatenate, zip(*found))
+    columns = {"keys": gram, "contents": other, "ids": own + 10**12, "starts": start, "spans": span}
+    packed = repeats._packed(content.astype(np.int64) % 20, **columns)
+    assert packed.drop_columns(["part"]).nbytes < 21 * len(own)
+    back = repeats._unpacked(packed, *columns)
+    order = np.argsort(content.astype(np.int64) % 20, kind="stable")
+    assert all((values == wanted[order]).all() for values, wanted in zip(back, columns.values()))
