@@ -41,6 +41,7 @@ OTHER_VALUES = mixed(BYTE_VALUES)
 #: Packed stretches: windows start at ``start`` to ``start + span`` of the document.
 STRETCHES = "part long, keys binary, ids binary, starts binary, spans binary"
 TYPES = {"keys": "<u8", "contents": "<u8", "ids": "<i8", "starts": "<i4", "spans": "u1", "shares": "u1"}
+HASHES = ("keys", "contents")
 #: A task packs so many stretches at once.
 PACKED_STRETCHES = 1 << 19
 #: The stretches of a part are compared in so many shares, one after another.
@@ -48,14 +49,22 @@ SHARES = 16
 
 
 def _squeezed(name: str, values: np.ndarray) -> bytes:
-    """The values as compressed bytes: all first bytes, then all second ones.  Ids mostly rise in small steps, so their steps are kept."""
+    """The values as compressed bytes: all first bytes, then all second ones.
+
+    Ids mostly rise in small steps, so their steps are kept.  Hashes do not shrink and stay as they are.
+    """
+    if name in HASHES:
+        return values.tobytes()
     values = np.diff(values, prepend=values.dtype.type(0)) if name == "ids" else values
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
     return len(values).to_bytes(4, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _restored(name: str, squeezed: bytes) -> np.ndarray:
-    n, kind = int.from_bytes(squeezed[:4], "little"), np.dtype(TYPES[name])
+    kind = np.dtype(TYPES[name])
+    if name in HASHES:
+        return np.frombuffer(squeezed, kind)
+    n = int.from_bytes(squeezed[:4], "little")
     planes = np.frombuffer(pa.decompress(squeezed[4:], n * kind.itemsize, codec="zstd"), np.uint8)
     values = np.ascontiguousarray(planes.reshape(kind.itemsize, n).T).view(kind).reshape(n)
     return np.cumsum(values, dtype=kind) if name == "ids" else values
@@ -63,7 +72,8 @@ def _restored(name: str, squeezed: bytes) -> np.ndarray:
 
 def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row per part, with each column's values of that part squeezed."""
-    order = np.argsort(part, kind="stable")
+    # 16-bit numbers sort several times faster
+    order = np.argsort(part.astype(np.uint16) if len(part) and part.max() < 1 << 16 else part, kind="stable")
     part = part[order]
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)] if len(part) else [0]
     cut = list(zip(edges[:-1], edges[1:]))
