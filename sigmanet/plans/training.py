@@ -14,16 +14,18 @@ import time
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sigmanet.functions import vectors as V
+from sigmanet.operators import kernel
 from sigmanet.operators.estimator import SigmoidNetwork, SigmoidNetworkModel
 from sigmanet.operators.gradient import loss_and_gradient
-from sigmanet.operators.held import held, held_blocks
+from sigmanet.operators.held import held, held_blocks, opened
 from sigmanet.operators.network import Network, check_inputs, load_network
+from sigmanet.operators.partials import PARTIAL, partial_batch, summed
 from sigmanet.plans.examples import examples
 from sigmanet.plans.targets import curate
 from sigmanet.sources.models import registered_models, registry_dir, saved_model
@@ -242,8 +244,6 @@ def loss_gradient(spark: SparkSession, tables_dir: str, model_id: int = 502) ->
 
 def gradient_norm_by_layer(spark: SparkSession, tables_dir: str, model_id: int = 502) -> DataFrame:
     """Per layer: entries, L2 norm and largest absolute value of the mean gradient, and the loss."""
-    from sigmanet.operators import kernel
-
     net = load_network(spark, tables_dir, model_id)
     train = examples(spark, tables_dir, "train").select("features", "target")
     r = loss_and_gradient(train, net.weights, net.topology)
@@ -305,30 +305,41 @@ def training_pass_profile(spark: SparkSession, tables_dir: str, partitions: Sequ
     return spark.createDataFrame(report, "partitions int, n bigint, start_loss double, final_loss double, pass_seconds double, fit_seconds double")
 
 
+def mean_errors(blocks: DataFrame, net: Network) -> tuple[float | None, float | None]:
+    """Mean summed squared error and accuracy of ``net`` over blocks of features, target and label; None without rows."""
+    shipped, topology = blocks.sparkSession.sparkContext.broadcast(net.weights), net.topology
+
+    def run(batches):
+        layers, sums = kernel.unpack(shipped.value, topology), np.zeros(3)
+        for rows in opened(batches):
+            x, _ = kernel.list_to_matrix(rows.column(0), topology[0], "feature vector")
+            y, _ = kernel.list_to_matrix(rows.column(1), topology[-1], "target vector")
+            output = kernel.forward(x, layers)
+            sums += len(x), ((output - y) ** 2).sum(), (output.argmax(axis=1) == rows.column(2).to_numpy()).sum()
+        yield partial_batch(TaskContext.get().partitionId(), sums)
+
+    try:
+        sums = summed(blocks.select("block").mapInArrow(run, PARTIAL), blocks.rdd.getNumPartitions(), 3)
+    finally:
+        shipped.destroy()
+    return (None, None) if sums is None or not sums[0] else (float(sums[1] / sums[0]), float(sums[2] / sums[0]))
+
+
 def fit_with_validation(spark: SparkSession, tables_dir: str, hidden=DIGIT_HIDDEN, max_iter: int = 50,
                         tol: float = 1e-4, seed: int | None = 42) -> DataFrame:
     """Train on the training examples and score the test examples after every accepted step.
 
     One row per iteration: the training loss and the test set's mean summed
     squared error and accuracy at those weights, to see over-fitting in the
-    same job.  The test projection is persisted for the fit and released.
+    same job.  The test projection is held in blocks for the fit and released.
     """
-    from sigmanet.plans.evaluation import score
-
     train = examples(spark, tables_dir, "train").select("features", "target")
-    test = examples(spark, tables_dir, "test").select("features", "target", "label").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    test = examples(spark, tables_dir, "test").select("features", "target", "label")
     rows = []
+    with held_blocks(test) as blocks:
+        def on_iteration(i: int, loss: float, net: Network) -> None:
+            rows.append((i, float(loss), *mean_errors(blocks, net)))
 
-    def on_iteration(i: int, loss: float, net: Network) -> None:
-        stats = score(spark, net, test).agg(
-            F.avg("sse").alias("mse"), F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("acc")
-        ).first()
-        rows.append((i, float(loss), stats["mse"], stats["acc"]))
-
-    try:
         SigmoidNetwork(hiddenLayers=list(hidden), maxIter=max_iter, tol=tol, seed=seed).fitWithCallback(
             train, on_iteration)
-    finally:
-        test.unpersist()
     return spark.createDataFrame(rows, "iteration int, loss double, test_mse double, test_accuracy double")
