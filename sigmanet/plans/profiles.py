@@ -44,8 +44,8 @@ def pixel_position_stats(spark: SparkSession, tables_dir: str, width: int = L.IM
     lines = read_table(spark, tables_dir, "digit_lines").select(
         "line_id", "split", "source_file", "line_no", "landed_at", "value"
     )
-    valid = with_reason(first_landings(lines)).where(F.col("reason").isNull())
-    pixels = valid.select(F.posexplode(L.raw_pixels(width=width)).alias("position", "v"))
+    valid = with_reason(first_landings(lines), divisor=1.0).where(F.col("reason").isNull())
+    pixels = valid.select(F.posexplode(F.slice("features", 1, width)).alias("position", "v"))
     return pixels.groupBy(F.col("position").cast("int").alias("position")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("v").alias("min_value"),

@@ -22,11 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 from sigmanet.plans.evaluation import DEFAULT_MODEL, digit_network, score
-from sigmanet.plans.examples import KEPT_LINES_CTES, with_reason
+from sigmanet.plans.examples import KEPT_LINES_CTES, status_rows, with_reason
 from sigmanet.session import stream_dir
 from sigmanet.sources import snapshots
 from sigmanet.sources.tables import read_stream
-from sigmanet.streaming.ingest import typed_lines
 
 MAX_DELAY = "3 days"
 
@@ -37,7 +36,7 @@ def windowed_error(spark: SparkSession, lines: DataFrame, net, max_delay: str =
         F.col("landed_at") <= F.col("captured_at") + F.expr(f"INTERVAL {max_delay}")
     )
     first = test.withWatermark("captured_at", max_delay).dropDuplicates(["source_file", "line_no", "captured_at"])
-    typed = typed_lines(with_reason(first)).where(F.col("status") == "example")
+    typed = status_rows(with_reason(first)).where(F.col("status") == "example")
     scored = score(spark, net, typed)
     hit = (F.col("predicted") == F.col("label")).cast("long")
     agg = scored.groupBy(F.window("captured_at", window).alias("w")).agg(

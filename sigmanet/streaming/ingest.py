@@ -2,11 +2,10 @@
 
 Source: landed lines as a stream (new files are picked up as they land).
 Each (source_file, line_no) is loaded once, from its first landing (keyed
-state, ``streaming.landings``), then validated and typed with the same column
-expressions as the batch ingest.  The sink is Spark's Parquet file sink,
-partitioned by status like the batch table; its commit log and the query
-checkpoint make the load exactly-once: stopping and restarting from the
-checkpoint neither loses nor repeats a line.
+state, ``streaming.landings``), then validated and typed as in the batch
+ingest.  The sink is Spark's Parquet file sink, partitioned by status like the
+batch table; its commit log and the query checkpoint make the load exactly-once:
+stopping and restarting from the checkpoint neither loses nor repeats a line.
 """
 
 from __future__ import annotations
@@ -15,32 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sigmanet.functions import lines as L
-from sigmanet.plans.examples import EXAMPLE_COLUMNS, with_reason
+from sigmanet.plans.examples import EXAMPLE_COLUMNS, status_rows, with_reason
 from sigmanet.session import stream_dir
 from sigmanet.sources.tables import read_stream
 from sigmanet.streaming.landings import first_landings_stream
 
 
-def typed_lines(checked: DataFrame) -> DataFrame:
-    """Kept lines with reason as the rows of the status-partitioned examples table."""
-    ok = F.col("reason").isNull()
-    label = F.when(ok, L.label_of())
-    return checked.select(
-        "line_id", "split", "writer_id", "captured_at",
-        F.when(ok, L.scaled_pixels()).alias("features"),
-        label.alias("label"),
-        F.when(ok, L.one_hot(label)).alias("target"),
-        "source_file", "line_no", "reason",
-        F.when(ok, F.lit("example")).otherwise(F.lit("quarantine")).alias("status"),
-    )
-
-
 def start_ingest(lines: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
     """Start the ingest of a stream of landed lines into ``table_dir``."""
     first = first_landings_stream(lines)
-    out = typed_lines(with_reason(first))
+    out = status_rows(with_reason(first))
     writer = (
         out.writeStream.format("parquet").outputMode("append").partitionBy("status")
         .option("checkpointLocation", checkpoint_dir)

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sigmanet.functions import lines as L
+from sigmanet.operators.parsing import parsed
 from sigmanet.plans.examples import typed_examples, with_reason
 from sigmanet.sources.text import read_labeled_text
 
@@ -75,3 +76,14 @@ def test_read_labeled_text_keeps_inner_empty_fields(spark, tmp_path):
     assert rows.rdd.getNumPartitions() >= 4
     got = sorted((r["tokens"], r["n_tokens"]) for r in rows.collect())
     assert got == sorted([(["0", "255", "51", "2"], 4), (["255", "0", "102", "0"], 4), (["1", "", "2", "3"], 4)])
+
+
+def test_fields_are_read_exactly_beside_the_other_columns(spark):
+    # made-up lines: few and many different numbers, each a different way to write one
+    rows = [(i, "\t".join([f"{i}.{k}e-1" for k in range(3)] + ["+7 ", str(i % 10)]) + " \r") for i in range(2000)] + [(-1, None)]
+    df = spark.createDataFrame(rows, "id long, line string").repartition(2)
+    got = {r["id"]: r for r in parsed(df, width=4, divisor=3.0, value="line").collect()}
+    assert got[-1][1:] == (None, None, None)
+    for i, text in rows[:-1]:
+        *numbers, label = text.split("\t")
+        assert got[i][1:] == (None, [float(x) / 3.0 for x in numbers], int(label))
