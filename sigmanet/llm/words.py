@@ -18,6 +18,8 @@ import numpy as np
 from sigmanet.llm.memo import Memo
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: The library gets so many new words at once.
+WORDS = 128
 
 #: What is not plain Latin text, in which every character is normalised by itself
 #: and has its small letter among _LETTERS.
@@ -50,6 +52,15 @@ class WordEncoder:
         encoded = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each of ``words``, which are pieces of plain text: a text of many costs less than many texts."""
+        groups, found = [words[at : at + WORDS] for at in range(0, len(words), WORDS)], []
+        for group, encoded in zip(groups, self.library.encode_batch(list(map(" ".join, groups)), add_special_tokens=False)):
+            ids = np.array(encoded.ids, dtype="<u4").tobytes()
+            ends = (4 * np.searchsorted(encoded.word_ids, np.arange(len(group) + 1))).tolist()
+            found += [ids[start:end] for start, end in zip(ends, ends[1:])]
+        return found
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One id array per text; an empty text has no ids."""
         whole = [i for i, text in enumerate(texts) if "<|" in text or _NEEDS_LIBRARY.search(text)]
@@ -58,7 +69,7 @@ class WordEncoder:
         if len(self.known) > self.max_words:
             self.known.clear()
         new = list(set().union(*pieces.values()).difference(self.known))
-        self.known.update(zip(new, self._ids(new)))
+        self.known.update(zip(new, self._word_ids(new)))
         look = self.known.__getitem__
         ids.update((i, b"".join(map(look, words))) for i, words in pieces.items())
         return [np.frombuffer(ids[i], dtype="<u4") for i in range(len(texts))]

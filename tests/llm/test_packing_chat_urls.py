@@ -100,3 +100,10 @@ def test_rules_match_a_plain_check(spark, rules):
 def test_queries_keep_every_row(spark, sf001):
     assert url_rules.judged_pages(spark, sf001).count() == spark.read.parquet(os.path.join(sf001, "pages.parquet")).count()
     assert packing.packed_documents(spark, sf001).select("doc_id").distinct().count() == 1000
+
+
+def test_words_encoded_together_have_their_own_ids():
+    encoder = word_encoder(tokenizer_path())
+    words = [f"{a}{b}zq" for a in "abcdefghijklmno" for b in "aeiouyxwvéß"] + ["'s", "7", "?!", "..."]  # made up
+    wanted = [e.ids for e in encoder.library.encode_batch(words, add_special_tokens=False)]
+    assert [list(memoryview(ids).cast("I")) for ids in encoder._word_ids(words)] == wanted
