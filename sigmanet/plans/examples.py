@@ -113,8 +113,13 @@ def ingest_digit_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     examples table as written.
     """
     target = f"{job_dir(spark, 'ingest_digit_lines', tables_dir, out_dir)}/{run_id()}/lines"
-    checked = kept_lines(spark, tables_dir)
-    status_rows(checked).write.mode("errorifexists").partitionBy("status").parquet(target)
+    files = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(files)
+    spark.conf.set(files, "2")  # with a file open for each status, tasks need not sort their rows by it
+    try:
+        status_rows(kept_lines(spark, tables_dir)).write.mode("errorifexists").partitionBy("status").parquet(target)
+    finally:
+        spark.conf.set(files, before)
     return spark.read.parquet(f"{target}/status=example").select(*EXAMPLE_COLUMNS)
 
 

@@ -1,6 +1,7 @@
 import pytest
 
 from oracle import assert_same, duck
+from sigmanet.plans import examples as ingest
 from sigmanet.plans import examples as E
 
 
@@ -28,3 +29,11 @@ def test_ingest_writes_examples_and_quarantine(spark, sf001, out_dir):
     kept = duck(sf001, "SELECT count(DISTINCT (source_file, line_no)) AS n FROM digit_lines")["n"][0]
     assert got.count() + quarantine.count() == kept
     assert set(r["reason"] for r in quarantine.select("reason").distinct().collect()) <= {"blank", "width", "pixel", "label"}
+
+
+def test_ingest_writes_both_tables_without_a_sort_by_status(spark, sf0001, out_dir, monkeypatch):
+    files, seen, rows = "spark.sql.maxConcurrentOutputFileWriters", [], ingest.status_rows
+    before = spark.conf.get(files)
+    monkeypatch.setattr(ingest, "status_rows", lambda checked: seen.append(spark.conf.get(files)) or rows(checked))
+    assert ingest.ingest_digit_lines(spark, sf0001, out_dir).count() == ingest.examples(spark, sf0001).count()
+    assert seen == ["2"] and spark.conf.get(files) == before
