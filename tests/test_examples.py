@@ -1,7 +1,6 @@
 import pytest
 
 from oracle import assert_same, duck
-from sigmanet.plans import examples as ingest
 from sigmanet.plans import examples as E
 
 
@@ -32,8 +31,8 @@ def test_ingest_writes_examples_and_quarantine(spark, sf001, out_dir):
 
 
 def test_ingest_writes_both_tables_without_a_sort_by_status(spark, sf0001, out_dir, monkeypatch):
-    files, seen, rows = "spark.sql.maxConcurrentOutputFileWriters", [], ingest.status_rows
+    files, seen, rows = "spark.sql.maxConcurrentOutputFileWriters", [], E.status_rows
     before = spark.conf.get(files)
-    monkeypatch.setattr(ingest, "status_rows", lambda checked: seen.append(spark.conf.get(files)) or rows(checked))
-    assert ingest.ingest_digit_lines(spark, sf0001, out_dir).count() == ingest.examples(spark, sf0001).count()
+    monkeypatch.setattr(E, "status_rows", lambda checked: seen.append(spark.conf.get(files)) or rows(checked))
+    assert E.ingest_digit_lines(spark, sf0001, out_dir).count() == E.examples(spark, sf0001).count()
     assert seen == ["2"] and spark.conf.get(files) == before
