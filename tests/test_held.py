@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from sigmanet.operators import held as held_module
 from sigmanet.operators.held import held, held_blocks
 from sigmanet.plans.examples import examples
 
@@ -23,3 +24,17 @@ def test_images_take_a_small_part_of_their_room(spark, sf0001):
         assert blocks.rdd.getNumPartitions() == 5
         size = blocks.agg(F.sum(F.octet_length("block"))).first()[0]
     assert size < train.count() * 794 * 8 / 5
+
+
+def test_blocks_are_dealt_to_as_many_tasks_as_run_at_once(spark, monkeypatch):
+    slots = spark.sparkContext.defaultParallelism
+    table = spark.range(6000).select(F.array(F.rand(1), F.rand(2)).alias("features")).repartition(5 * slots)
+    with held_blocks(table) as blocks:
+        assert blocks.rdd.getNumPartitions() == slots
+    with held(table) as kept:
+        assert kept.count() == 6000
+    # very many rows make more tasks, not larger ones
+    monkeypatch.setattr(held_module, "TASK_BYTES", 6000 * 16 // (3 * slots))
+    with held_blocks(table) as blocks:
+        assert blocks.rdd.getNumPartitions() > slots
+        assert blocks.rdd.getNumPartitions() % slots == 0
