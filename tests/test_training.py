@@ -6,7 +6,9 @@ from sigmanet.functions import lines as L
 from sigmanet.functions import vectors as V
 from sigmanet.operators.estimator import SigmoidNetwork, SigmoidNetworkModel
 from sigmanet.operators.gradient import loss_and_gradient
+from sigmanet.operators.held import held_blocks
 from sigmanet.operators.init import init_vector
+from sigmanet.plans.training import mean_target_loss
 
 
 def learnable(spark, tables):
@@ -34,6 +36,17 @@ def test_learns_a_derived_label(spark, sf0001):
     assert abs(loss_and_gradient(train.select("features", "target"), start, (64, 16, 4)).loss - hist[0]) < 1e-12
 
 
+def test_loss_of_the_mean_target_from_blocks(spark):
+    targets = 1e6 + np.random.default_rng(8).random((300, 3))  # made up: far from 0, where squares alone would cancel out
+    rows = spark.createDataFrame([([0.0], y.tolist()) for y in targets], "features array<double>, target array<double>").repartition(4)
+    with held_blocks(rows) as blocks:
+        for data in (rows, blocks):
+            n, loss = mean_target_loss(data)
+            assert n == 300
+            assert abs(loss - 0.5 * targets.var(axis=0).sum()) < 1e-9
+    assert mean_target_loss(rows.where("false"))[0] == 0
+
+
 def test_xor_is_solved_for_most_seeds(spark):
     rows = [([0.0, 0.0], [0.0]), ([0.0, 1.0], [1.0]), ([1.0, 0.0], [1.0]), ([1.0, 1.0], [0.0])]
     df = spark.createDataFrame(rows, "features array<double>, target array<double>").cache()
