@@ -36,3 +36,12 @@ def test_ingest_writes_both_tables_without_a_sort_by_status(spark, sf0001, out_d
     monkeypatch.setattr(E, "status_rows", lambda checked: seen.append(spark.conf.get(files)) or rows(checked))
     assert E.ingest_digit_lines(spark, sf0001, out_dir).count() == E.examples(spark, sf0001).count()
     assert seen == ["2"] and spark.conf.get(files) == before
+
+
+def test_training_blocks_hold_the_training_examples(spark, odd):
+    from sigmanet.operators.held import unpacked
+    from sigmanet.plans.examples import examples, training_blocks
+
+    wanted = examples(spark, odd, "train").select("features", "target", "line_id", "label")
+    found = unpacked(training_blocks(spark, odd, "line_id"), wanted.schema)
+    assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))

@@ -177,3 +177,16 @@ def test_forward_pass_agrees_with_spark_multilayer_perceptron(spark, sf0001):
     both = theirs.select(activation_column(spark, Network((64, 16, 10), w), "features").alias("ours"), "raw").collect()
     for r in both:
         assert np.allclose(r["ours"], 1.0 / (1.0 + np.exp(-np.array(r["raw"]))), rtol=0, atol=1e-12)
+
+
+def test_networks_that_share_rows_learn_as_alone():
+    rng = np.random.default_rng(8)
+    x, y = rng.random((1100, 6)), rng.random((1100, 2))
+    networks = [kernel.unpack(rng.normal(size=kernel.param_count(topology)), topology) for topology in ((6, 3, 2), (6, 2), (6, 4, 3, 2))]
+    shared = kernel.Learners(networks)
+    shared.learn(x, y)
+    for network, sums in zip(networks, shared.sums()):
+        alone = kernel.Learners([network])
+        alone.learn(x, y)
+        assert np.allclose(sums, alone.sums()[0], rtol=1e-11)
+        assert sums[-2:] == pytest.approx([0.5 * ((kernel.forward(x, network) - y) ** 2).sum(), 1100])
